@@ -180,7 +180,7 @@ def freight_share_by_ship_method(spark: SparkSession, source_dir: str) -> DataFr
         F.sum("SubTotal").cast("decimal(29,4)").alias("sub_total"),
     )
     return agg.withColumn("freight_share", F.when(F.col("sub_total") != 0,
-                                                  (F.col("freight") / F.col("sub_total")).cast("double")))
+                                                  F.col("freight").cast("double") / F.col("sub_total").cast("double")))
 
 
 def salesperson_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -319,3 +319,205 @@ def customer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_work_dir(spark, "customer-history")
     overwrite_table(spark, customer_scd2_rows(t.customer_account), path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered under their file names),
+# used by the tests to check the reports above on small data.
+# ---------------------------------------------------------------------------
+
+LATEST_ORDERS_CTE = """
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY SalesOrderID
+                                     ORDER BY RevisionNumber DESC, ModifiedDate DESC) AS rn
+        FROM order_header) WHERE rn = 1)"""
+
+LATEST_CUSTOMERS_CTE = """
+latest_customer AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY ModifiedDate DESC) AS rn
+        FROM customer_account) WHERE rn = 1)"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT CustomerID, CAST(date_trunc('month', OrderDate) AS DATE) AS month FROM order_header),
+cohorts AS (SELECT CustomerID, min(month) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT c.cohort, CAST(datediff('month', c.cohort, a.month) AS INT) AS months_since,
+       count(*) AS active, s.cohort_size, count(*) / s.cohort_size AS retention
+FROM active a JOIN cohorts c USING (CustomerID) JOIN sizes s ON s.cohort = c.cohort
+GROUP BY c.cohort, months_since, s.cohort_size
+"""
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH buyers AS (SELECT DISTINCT CustomerID, CAST(year(OrderDate) AS INT) AS year FROM order_header),
+first AS (SELECT CustomerID, min(year) AS first_year FROM buyers GROUP BY 1)
+SELECT year, count(*) AS buyers, CAST(sum(CASE WHEN first_year < year THEN 1 ELSE 0 END) AS BIGINT) AS returning,
+       sum(CASE WHEN first_year < year THEN 1 ELSE 0 END) / count(*) AS repeat_rate
+FROM buyers JOIN first USING (CustomerID) GROUP BY year
+"""
+
+ORDERS_PER_CUSTOMER_HISTOGRAM_SQL = """
+WITH per_customer AS (SELECT CustomerID, count(DISTINCT SalesOrderID) AS n FROM order_header GROUP BY 1),
+total AS (SELECT count(DISTINCT SalesOrderID) AS t FROM order_header)
+SELECT n AS n_orders, count(*) AS n_customers, n * count(*) / max(t) AS orders_share
+FROM per_customer, total GROUP BY n
+"""
+
+CUSTOMER_ADDRESS_COUNTS_SQL = """
+WITH customers AS (SELECT DISTINCT CustomerID FROM customer_account),
+links AS (
+    SELECT ca.CustomerID, count(DISTINCT ca.AddressID) AS k,
+           array_to_string(list_sort(list(DISTINCT ca.AddressType)), ',') AS types
+    FROM customer_address ca WHERE ca.AddressID IN (SELECT AddressID FROM address)
+    GROUP BY ca.CustomerID)
+SELECT CAST(coalesce(k, 0) AS BIGINT) AS k, coalesce(types, '') AS types, count(*) AS n_customers
+FROM customers LEFT JOIN links USING (CustomerID) GROUP BY 1, 2
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = """
+SELECT strftime(OrderDate, '%Y-%m') AS month, count(DISTINCT CustomerID) AS n_customers,
+       count(DISTINCT SalesOrderID) AS n_orders
+FROM order_header GROUP BY 1
+"""
+
+CURRENT_ORDERS_SQL = f"""
+WITH {LATEST_ORDERS_CTE},
+versions AS (SELECT SalesOrderID, CAST(count(DISTINCT RevisionNumber) AS INT) AS n_versions
+             FROM order_header GROUP BY 1)
+SELECT SalesOrderID, RevisionNumber, Status, OrderDate, ShipDate, CustomerID, TotalDue, ModifiedDate, n_versions
+FROM latest JOIN versions USING (SalesOrderID)
+"""
+
+CURRENT_CUSTOMER_SNAPSHOT_SQL = f"""
+WITH {LATEST_CUSTOMERS_CTE}
+SELECT CustomerID, FirstName, LastName, CompanyName, SalesPerson, EmailAddress, Phone, ModifiedDate
+FROM latest_customer
+"""
+
+SHIP_DELAY_BY_MONTH_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT strftime(OrderDate, '%Y-%m') AS month, count(*) AS n_shipped,
+       CAST(avg(datediff('day', CAST(OrderDate AS DATE), CAST(ShipDate AS DATE))) AS DOUBLE) AS avg_days,
+       CAST(max(datediff('day', CAST(OrderDate AS DATE), CAST(ShipDate AS DATE))) AS INT) AS max_days,
+       CAST(sum(CASE WHEN CAST(ShipDate AS DATE) > CAST(DueDate AS DATE) THEN 1 ELSE 0 END) AS BIGINT) AS n_late
+FROM latest WHERE ShipDate IS NOT NULL GROUP BY 1
+"""
+
+LATE_SHIPMENTS_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT SalesOrderID, CustomerID, OrderDate, DueDate, ShipDate,
+       CAST(datediff('day', CAST(DueDate AS DATE), CAST(ShipDate AS DATE)) AS INT) AS days_late
+FROM latest WHERE ShipDate IS NOT NULL AND CAST(ShipDate AS DATE) > CAST(DueDate AS DATE)
+"""
+
+OPEN_ORDERS_BACKLOG_SQL = """
+WITH known AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY SalesOrderID
+                                     ORDER BY RevisionNumber DESC, ModifiedDate DESC) AS rn
+        FROM order_header WHERE ModifiedDate <= TIMESTAMP '2026-12-31 23:59:59') WHERE rn = 1)
+SELECT SalesOrderID, Status,
+       CAST(datediff('day', CAST(OrderDate AS DATE), DATE '2026-12-31') AS INT) AS age_days,
+       TotalDue, DueDate < TIMESTAMP '2026-12-31 23:59:59' AS overdue
+FROM known WHERE Status IN (1, 2, 3) AND OrderDate <= TIMESTAMP '2026-12-31 23:59:59'
+"""
+
+ORDER_STATUS_SUMMARY_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT CAST(year(OrderDate) AS INT) AS year, Status,
+       CASE Status WHEN 1 THEN 'In process' WHEN 2 THEN 'Approved' WHEN 3 THEN 'Backordered'
+                   WHEN 4 THEN 'Rejected' WHEN 5 THEN 'Shipped' WHEN 6 THEN 'Cancelled' END AS status_name,
+       count(*) AS n_orders, CAST(sum(TotalDue) AS DECIMAL(29,4)) AS total_due
+FROM latest GROUP BY 1, 2
+"""
+
+FREIGHT_SHARE_BY_SHIP_METHOD_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT ShipMethod, count(*) AS n_orders, CAST(sum(Freight) AS DECIMAL(29,4)) AS freight,
+       CAST(sum(SubTotal) AS DECIMAL(29,4)) AS sub_total,
+       CASE WHEN sum(SubTotal) <> 0 THEN CAST(sum(Freight) AS DOUBLE) / CAST(sum(SubTotal) AS DOUBLE) END AS freight_share
+FROM latest GROUP BY 1
+"""
+
+SALESPERSON_PERFORMANCE_SQL = f"""
+WITH {LATEST_ORDERS_CTE}, {LATEST_CUSTOMERS_CTE.strip()}
+SELECT c.SalesPerson, CAST(year(o.OrderDate) AS INT) AS year, count(*) AS n_orders,
+       count(DISTINCT o.CustomerID) AS n_customers, CAST(sum(o.TotalDue) AS DECIMAL(29,4)) AS total_due
+FROM latest o LEFT JOIN latest_customer c ON o.CustomerID = c.CustomerID
+GROUP BY 1, 2
+"""
+
+SALES_BY_COUNTRY_YEAR_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT trim(a.CountryRegion) AS country, CAST(year(o.OrderDate) AS INT) AS year, count(*) AS n_orders,
+       CAST(sum(o.SubTotal) AS DECIMAL(29,4)) AS sub_total, CAST(sum(o.TotalDue) AS DECIMAL(29,4)) AS total_due
+FROM latest o LEFT JOIN address a ON o.ShipToAddressID = a.AddressID
+GROUP BY 1, 2
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT CustomerID, min(OrderDate) AS first_order, max(OrderDate) AS last_order, count(*) AS n_orders,
+       CAST(sum(TotalDue) AS DECIMAL(29,4)) AS total_due,
+       CAST(sign(sum(TotalDue)) * ((2 * abs(CAST(sum(TotalDue) * 10000 AS HUGEINT)) + count(*)) // (2 * count(*)))
+            / 10000 AS DECIMAL(29,4)) AS avg_order
+FROM latest WHERE Status NOT IN (4, 6) GROUP BY 1
+"""
+
+TOP_CUSTOMERS_PER_YEAR_SQL = f"""
+WITH {LATEST_ORDERS_CTE}, {LATEST_CUSTOMERS_CTE.strip()},
+per_year AS (
+    SELECT CAST(year(OrderDate) AS INT) AS year, CustomerID, CAST(sum(TotalDue) AS DECIMAL(29,4)) AS total_due,
+           count(*) AS n_orders
+    FROM latest GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY total_due DESC) AS INT) AS rnk FROM per_year)
+SELECT r.year, r.CustomerID, c.CompanyName AS company, r.total_due, r.n_orders, r.rnk
+FROM ranked r LEFT JOIN latest_customer c ON r.CustomerID = c.CustomerID
+WHERE r.rnk <= 20
+"""
+
+ONLINE_SHARE_BY_MONTH_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT strftime(OrderDate, '%Y-%m') AS month, count(*) AS n_orders,
+       CAST(sum(CASE WHEN OnlineOrderFlag THEN 1 ELSE 0 END) AS BIGINT) AS n_online,
+       sum(CASE WHEN OnlineOrderFlag THEN 1 ELSE 0 END) / count(*) AS online_share
+FROM latest GROUP BY 1
+"""
+
+REVENUE_ROLLUP_GEOGRAPHY_SQL = f"""
+WITH {LATEST_ORDERS_CTE},
+placed AS (
+    SELECT trim(a.CountryRegion) AS country, trim(a.StateProvince) AS state, trim(a.City) AS city, o.TotalDue
+    FROM latest o LEFT JOIN address a ON o.BillToAddressID = a.AddressID)
+SELECT CAST(3 - grouping(country) - grouping(state) - grouping(city) AS INT) AS level, country, state, city,
+       count(*) AS n_orders, CAST(sum(TotalDue) AS DECIMAL(29,4)) AS total_due
+FROM placed GROUP BY ROLLUP (country, state, city)
+"""
+
+REVENUE_BY_WEEKDAY_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT CAST(isodow(OrderDate) AS INT) AS day_no,
+       ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo'][isodow(OrderDate)]
+           AS Nombre_Dia_Semana,
+       count(*) AS n_orders, CAST(sum(TotalDue) AS DECIMAL(29,4)) AS total_due
+FROM latest GROUP BY 1, 2
+"""
+
+CUSTOMER_RFM_FEATURES_SQL = f"""
+WITH {LATEST_ORDERS_CTE}
+SELECT CustomerID,
+       CAST(datediff('day', CAST(max(OrderDate) AS DATE), DATE '2026-07-01') AS INT) AS recency_days,
+       count(*) AS frequency, CAST(sum(TotalDue) AS DECIMAL(29,4)) AS monetary,
+       CAST(datediff('day', CAST(min(OrderDate) AS DATE), DATE '2026-07-01') AS INT) AS tenure_days
+FROM latest WHERE Status NOT IN (4, 6) AND OrderDate < TIMESTAMP '2026-07-01 00:00:00'
+GROUP BY 1
+"""
+
+CUSTOMER_SCD2_HISTORY_SQL = """
+WITH versions AS (SELECT DISTINCT CustomerID, ModifiedDate, EmailAddress, Phone, CompanyName FROM customer_account)
+SELECT CustomerID, CAST(row_number() OVER w AS INT) AS version, ModifiedDate AS valid_from,
+       lead(ModifiedDate) OVER w AS valid_to, lead(ModifiedDate) OVER w IS NULL AS is_current,
+       EmailAddress, Phone, CompanyName
+FROM versions WINDOW w AS (PARTITION BY CustomerID ORDER BY ModifiedDate)
+"""

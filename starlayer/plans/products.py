@@ -60,7 +60,7 @@ def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
                          F.col("revenue").alias("prev_revenue"))
     joined = yearly.join(prev, F.col("subcategory").eqNullSafe(F.col("_sub")) & (F.col("year") == F.col("_year")),
                          "left")
-    growth = F.when(F.col("prev_revenue") != 0, (F.col("revenue") / F.col("prev_revenue")).cast("double") - 1)
+    growth = F.when(F.col("prev_revenue") != 0, F.col("revenue").cast("double") / F.col("prev_revenue").cast("double") - 1)
     return joined.select("subcategory", "year", "revenue", "prev_revenue", growth.alias("growth"))
 
 
@@ -83,7 +83,7 @@ def discount_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum(F.when(F.col("UnitPriceDiscount") > 0, 1).otherwise(0)).cast("bigint").alias("discounted_lines"),
         )
     )
-    share = F.when(F.col("gross") != 0, (F.col("discount") / F.col("gross")).cast("double"))
+    share = F.when(F.col("gross") != 0, F.col("discount").cast("double") / F.col("gross").cast("double"))
     return agg.select("subcategory", "n_lines", "gross", "discount", share.alias("discount_share"),
                       "discounted_lines")
 
@@ -151,7 +151,7 @@ def product_rank_within_category(spark: SparkSession, source_dir: str) -> DataFr
     return ranked.select(
         "subcategory", "ProductID", "revenue",
         F.dense_rank().over(by_sub.orderBy(F.col("revenue").desc_nulls_last())).cast("int").alias("dense_rnk"),
-        F.when(total != 0, (F.col("revenue") / total).cast("double")).alias("share"),
+        F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")).alias("share"),
     )
 
 
@@ -268,3 +268,165 @@ def write_lines_partitioned_by_month(spark: SparkSession, source_dir: str) -> Da
     stored = spark.read.parquet(path)
     return stored.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("LineTotal").cast("decimal(38,6)").alias("line_total"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered under their file names),
+# used by the tests to check the reports above on small data.
+# ---------------------------------------------------------------------------
+
+LINES_WITH_ORDERS_CTE = """
+lines AS (SELECT DISTINCT * FROM order_detail),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY SalesOrderID
+                                     ORDER BY RevisionNumber DESC, ModifiedDate DESC) AS rn
+        FROM order_header) WHERE rn = 1),
+ordered AS (SELECT l.*, o.OrderDate FROM lines l JOIN latest o ON l.SalesOrderID = o.SalesOrderID)"""
+
+CATEGORIES_CTE = """
+cats AS (
+    SELECT p.ProductID, c.Name AS subcategory, CASE WHEN c.ProductCategoryID IS NOT NULL THEN t.Name END AS top_category
+    FROM product p LEFT JOIN product_category c ON p.ProductCategoryID = c.ProductCategoryID
+    LEFT JOIN product_category t ON c.ParentProductCategoryID = t.ProductCategoryID)"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = f"""
+WITH {LINES_WITH_ORDERS_CTE}, {CATEGORIES_CTE.strip()}
+SELECT c.top_category, c.subcategory, strftime(l.OrderDate, '%Y-%m') AS month,
+       CAST(coalesce(sum(l.LineTotal), 0) AS DECIMAL(38,6)) AS revenue, CAST(sum(l.OrderQty) AS BIGINT) AS units,
+       count(DISTINCT l.SalesOrderID) AS n_orders
+FROM ordered l LEFT JOIN cats c ON l.ProductID = c.ProductID
+GROUP BY 1, 2, 3
+"""
+
+CATEGORY_YOY_GROWTH_SQL = f"""
+WITH {LINES_WITH_ORDERS_CTE}, {CATEGORIES_CTE.strip()},
+yearly AS (
+    SELECT c.subcategory, CAST(year(l.OrderDate) AS INT) AS year,
+           CAST(coalesce(sum(l.LineTotal), 0) AS DECIMAL(38,6)) AS revenue
+    FROM ordered l LEFT JOIN cats c ON l.ProductID = c.ProductID GROUP BY 1, 2)
+SELECT y.subcategory, y.year, y.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue <> 0 THEN CAST(y.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) - 1 END AS growth
+FROM yearly y LEFT JOIN yearly p ON y.subcategory IS NOT DISTINCT FROM p.subcategory AND p.year = y.year - 1
+"""
+
+DISCOUNT_BY_CATEGORY_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM order_detail WHERE UnitPrice IS NOT NULL), {CATEGORIES_CTE.strip()}
+SELECT c.subcategory, count(*) AS n_lines,
+       CAST(sum(CAST(l.OrderQty AS DECIMAL(5,0)) * l.UnitPrice) AS DECIMAL(38,4)) AS gross,
+       CAST(sum(CAST(CAST(l.OrderQty AS DECIMAL(5,0)) * l.UnitPrice AS DECIMAL(25,4))
+                * CAST(l.UnitPriceDiscount AS DECIMAL(12,4))) AS DECIMAL(38,8)) AS discount,
+       CASE WHEN sum(CAST(l.OrderQty AS DECIMAL(5,0)) * l.UnitPrice) <> 0 THEN
+           CAST(sum(CAST(CAST(l.OrderQty AS DECIMAL(5,0)) * l.UnitPrice AS DECIMAL(25,4))
+                    * CAST(l.UnitPriceDiscount AS DECIMAL(12,4))) AS DOUBLE)
+           / CAST(sum(CAST(l.OrderQty AS DECIMAL(5,0)) * l.UnitPrice) AS DOUBLE) END AS discount_share,
+       CAST(sum(CASE WHEN l.UnitPriceDiscount > 0 THEN 1 ELSE 0 END) AS BIGINT) AS discounted_lines
+FROM lines l LEFT JOIN cats c ON l.ProductID = c.ProductID
+GROUP BY 1
+"""
+
+UNIT_PRICE_VS_LIST_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_detail WHERE UnitPrice IS NOT NULL)
+SELECT l.ProductID, max(p.ListPrice) AS ListPrice, min(l.UnitPrice) AS min_price, max(l.UnitPrice) AS max_price,
+       count(*) AS n_lines, avg(CASE WHEN l.UnitPrice < p.ListPrice THEN 1.0 ELSE 0.0 END)::DOUBLE AS below_list_share
+FROM lines l JOIN product p ON l.ProductID = p.ProductID
+GROUP BY 1
+"""
+
+SOLD_OUTSIDE_SELL_WINDOW_SQL = f"""
+WITH {LINES_WITH_ORDERS_CTE}
+SELECT * FROM (
+    SELECT l.SalesOrderDetailID, l.SalesOrderID, l.ProductID, l.OrderDate,
+           CASE WHEN l.OrderDate < p.SellStartDate THEN 'before_start'
+                WHEN p.SellEndDate IS NOT NULL AND l.OrderDate > p.SellEndDate THEN 'after_end'
+                WHEN p.DiscontinuedDate IS NOT NULL AND l.OrderDate > p.DiscontinuedDate THEN 'discontinued'
+           END AS reason
+    FROM ordered l JOIN product p ON l.ProductID = p.ProductID)
+WHERE reason IS NOT NULL
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH {LINES_WITH_ORDERS_CTE},
+per_year AS (
+    SELECT CAST(year(OrderDate) AS INT) AS year, ProductID, CAST(sum(LineTotal) AS DECIMAL(38,6)) AS revenue
+    FROM ordered GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY revenue DESC NULLS LAST) AS INT) AS rnk
+           FROM per_year)
+SELECT r.year, r.ProductID, p.Name AS name, r.revenue, r.rnk
+FROM ranked r LEFT JOIN product p ON r.ProductID = p.ProductID
+WHERE r.rnk <= 10
+"""
+
+PRODUCT_RANK_WITHIN_CATEGORY_SQL = """
+WITH revenue AS (
+    SELECT ProductID, CAST(sum(LineTotal) AS DECIMAL(38,6)) AS revenue
+    FROM (SELECT DISTINCT * FROM order_detail) GROUP BY 1),
+known AS (SELECT p.ProductID, c.Name AS subcategory
+          FROM product p JOIN product_category c ON p.ProductCategoryID = c.ProductCategoryID)
+SELECT k.subcategory, r.ProductID, r.revenue,
+       CAST(dense_rank() OVER (PARTITION BY k.subcategory ORDER BY r.revenue DESC NULLS LAST) AS INT) AS dense_rnk,
+       CASE WHEN sum(r.revenue) OVER (PARTITION BY k.subcategory) <> 0
+            THEN CAST(r.revenue AS DOUBLE) / CAST(sum(r.revenue) OVER (PARTITION BY k.subcategory) AS DOUBLE)
+       END AS share
+FROM revenue r JOIN known k ON r.ProductID = k.ProductID
+"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = f"""
+WITH {LINES_WITH_ORDERS_CTE},
+daily AS (SELECT CAST(OrderDate AS DATE) AS day, CAST(coalesce(sum(LineTotal), 0) AS DECIMAL(38,6)) AS revenue
+          FROM ordered GROUP BY 1)
+SELECT day, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY year(day) ORDER BY day ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,6))
+           AS ytd_revenue
+FROM daily
+"""
+
+PRODUCT_CATALOG_FLAT_SQL = f"""
+WITH {CATEGORIES_CTE.strip()}
+SELECT p.ProductID, p.Name, p.ProductNumber, p.ListPrice, c.subcategory, c.top_category, m.Name AS model
+FROM product p LEFT JOIN cats c ON p.ProductID = c.ProductID
+LEFT JOIN product_model m ON p.ProductModelID = m.ProductModelID
+"""
+
+DESCRIPTION_COVERAGE_SQL = """
+WITH linked AS (
+    SELECT md.ProductModelID, trim(md.Culture) AS culture
+    FROM model_description md WHERE md.ProductDescriptionID IN (SELECT ProductDescriptionID FROM product_description)),
+per_model AS (
+    SELECT ProductModelID,
+           bool_or(culture = 'en') AS has_en, bool_or(culture = 'fr') AS has_fr, bool_or(culture = 'he') AS has_he,
+           bool_or(culture = 'th') AS has_th, bool_or(culture = 'ar') AS has_ar,
+           bool_or(culture = 'zh-cht') AS has_zh_cht,
+           list_sort(list(DISTINCT culture) FILTER (WHERE culture NOT IN ('en', 'fr', 'he', 'th', 'ar', 'zh-cht')))
+               AS other
+    FROM linked GROUP BY 1)
+SELECT m.ProductModelID, coalesce(has_en, false) AS has_en, coalesce(has_fr, false) AS has_fr,
+       coalesce(has_he, false) AS has_he, coalesce(has_th, false) AS has_th, coalesce(has_ar, false) AS has_ar,
+       coalesce(has_zh_cht, false) AS has_zh_cht,
+       CAST(coalesce(has_en, false)::INT + coalesce(has_fr, false)::INT + coalesce(has_he, false)::INT
+            + coalesce(has_th, false)::INT + coalesce(has_ar, false)::INT + coalesce(has_zh_cht, false)::INT AS INT)
+           AS n_languages,
+       coalesce(other, []) AS other
+FROM product_model m LEFT JOIN per_model USING (ProductModelID)
+"""
+
+BASKET_PAIR_COUNTS_SQL = """
+WITH baskets AS (SELECT DISTINCT SalesOrderID, ProductID FROM order_detail),
+total AS (SELECT count(DISTINCT SalesOrderID) AS n FROM baskets)
+SELECT a.ProductID AS product_a, b.ProductID AS product_b, count(*) AS n_orders,
+       count(*) / max(total.n) AS support
+FROM baskets a JOIN baskets b ON a.SalesOrderID = b.SalesOrderID AND a.ProductID < b.ProductID, total
+GROUP BY 1, 2 HAVING count(*) >= 20
+"""
+
+WRITE_LINES_PARTITIONED_BY_MONTH_SQL = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY SalesOrderID
+                                     ORDER BY RevisionNumber DESC, ModifiedDate DESC) AS rn
+        FROM order_header) WHERE rn = 1)
+SELECT CAST(year(o.OrderDate) AS INT) AS year, CAST(month(o.OrderDate) AS INT) AS month, count(*) AS n_lines,
+       CAST(sum(l.LineTotal) AS DECIMAL(38,6)) AS line_total
+FROM order_detail l LEFT JOIN latest o ON l.SalesOrderID = o.SalesOrderID
+GROUP BY 1, 2
+"""
