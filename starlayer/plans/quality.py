@@ -292,3 +292,117 @@ def address_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_sort(F.collect_set("AddressID")).alias("address_ids"))
     return grouped.select(*parts, F.size("address_ids").cast("bigint").alias("n_ids"), "address_ids",
                           F.array_min("address_ids").alias("keep_id")).where(F.col("n_ids") >= 2)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered under their file names),
+# used by the tests to check the reports above on small data.
+# ---------------------------------------------------------------------------
+
+ORPHAN_REFERENCE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}.{col}' AS child, '{parent}.{key}' AS parent,
+       CAST(count(*) FILTER (WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {key} FROM {parent}
+                                                                          WHERE {key} IS NOT NULL)) AS BIGINT)
+           AS orphan_rows,
+       CAST(count(DISTINCT c.{col}) FILTER (WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (
+           SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS BIGINT) AS orphan_values,
+       CAST(count(*) FILTER (WHERE c.{col} IS NULL) AS BIGINT) AS null_rows
+FROM {child} c"""
+    for child, col, parent, key in SALES_REFERENCES
+)
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS n_distinct,
+       (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS extra_copies,
+       (SELECT count(DISTINCT {first}) FROM {name}) AS n_ids,
+       (SELECT count(*) FROM (SELECT {first} FROM (SELECT DISTINCT * FROM {name}) WHERE {first} IS NOT NULL
+                              GROUP BY 1 HAVING count(*) >= 2)) AS ids_with_versions"""
+    for name, first in [
+        ("address", "AddressID"), ("customer_account", "CustomerID"), ("customer_address", "CustomerID"),
+        ("model_description", "ProductModelID"), ("order_detail", "SalesOrderID"), ("order_header", "SalesOrderID"),
+        ("product", "ProductID"), ("product_category", "ProductCategoryID"),
+        ("product_description", "ProductDescriptionID"), ("product_model", "ProductModelID"),
+    ]
+)
+
+FRESHNESS_BY_TABLE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS n_rows, min(ModifiedDate) AS min_modified,
+       max(ModifiedDate) AS max_modified,
+       count(*) FILTER (WHERE ModifiedDate > TIMESTAMP '2026-01-01 00:00:00') AS n_after_cutoff
+FROM {name}"""
+    for name in SALES_FILES
+)
+
+QUARANTINE_ORDER_LINES_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_detail),
+checked AS (
+    SELECT l.*, CASE
+        WHEN l.SalesOrderID NOT IN (SELECT SalesOrderID FROM order_header) THEN 'no_order'
+        WHEN l.OrderQty <= 0 THEN 'bad_qty'
+        WHEN l.UnitPrice IS NULL OR l.LineTotal IS NULL THEN 'no_price'
+        WHEN l.UnitPriceDiscount < 0 OR l.UnitPriceDiscount >= 1 THEN 'bad_discount'
+        WHEN l.ProductID NOT IN (SELECT ProductID FROM product) THEN 'no_product'
+        WHEN l.LineTotal <> round(CAST(l.OrderQty AS DECIMAL(5,0)) * l.UnitPrice * (1 - l.UnitPriceDiscount), 6)
+            THEN 'bad_total'
+    END AS reason
+    FROM lines l)
+SELECT SalesOrderDetailID, SalesOrderID, ProductID, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+VALIDATE_ORDER_HEADER_SQL = """
+WITH h AS (
+    SELECT *, CustomerID IN (SELECT CustomerID FROM customer_account) AS known_customer,
+           BillToAddressID IN (SELECT AddressID FROM address) AS known_bill
+    FROM order_header),
+flags AS (
+    SELECT SalesOrderID, unnest([
+        CASE WHEN DueDate < OrderDate THEN 'due_before_order' END,
+        CASE WHEN ShipDate < OrderDate THEN 'ship_before_order' END,
+        CASE WHEN Status = 5 AND ShipDate IS NULL THEN 'shipped_without_date' END,
+        CASE WHEN NOT coalesce(known_customer, false) THEN 'unknown_customer' END,
+        CASE WHEN NOT coalesce(known_bill, false) THEN 'unknown_bill_to' END,
+        CASE WHEN ShipToAddressID IS NULL THEN 'missing_ship_to' END,
+        CASE WHEN TotalDue <> SubTotal + TaxAmt + Freight THEN 'total_mismatch' END,
+        CASE WHEN OrderDate < TIMESTAMP '2008-01-01 00:00:00' THEN 'before_calendar' END]) AS rule
+    FROM h),
+rules AS (SELECT unnest(['due_before_order', 'ship_before_order', 'shipped_without_date', 'unknown_customer',
+                         'unknown_bill_to', 'missing_ship_to', 'total_mismatch', 'before_calendar']) AS rule)
+SELECT r.rule, CAST(count(f.rule) AS BIGINT) AS n_rows, CAST(count(DISTINCT f.SalesOrderID) AS BIGINT) AS n_orders
+FROM rules r LEFT JOIN flags f ON f.rule = r.rule GROUP BY r.rule
+"""
+
+ORDER_TOTALS_RECONCILIATION_SQL = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY SalesOrderID
+                                     ORDER BY RevisionNumber DESC, ModifiedDate DESC) AS rn
+        FROM order_header) WHERE rn = 1),
+sums AS (SELECT SalesOrderID, sum(coalesce(LineTotal, 0)) AS s FROM (SELECT DISTINCT * FROM order_detail) GROUP BY 1),
+joined AS (
+    SELECT o.SalesOrderID, o.SubTotal, CAST(round(coalesce(s.s, 0), 4) AS DECIMAL(38,4)) AS line_sum,
+           o.TotalDue <> o.SubTotal + o.TaxAmt + o.Freight AS bad_total
+    FROM latest o LEFT JOIN sums s ON o.SalesOrderID = s.SalesOrderID)
+SELECT SalesOrderID, SubTotal, line_sum, CAST(SubTotal - line_sum AS DECIMAL(38,4)) AS diff,
+       CASE WHEN SubTotal <> line_sum AND bad_total THEN 'both' WHEN SubTotal <> line_sum THEN 'lines'
+            WHEN bad_total THEN 'total' END AS issue
+FROM joined WHERE SubTotal <> line_sum OR bad_total
+"""
+
+EMAIL_CONFLICTS_SQL = """
+SELECT lower(trim(EmailAddress)) AS email, count(DISTINCT CustomerID) AS n_customers,
+       count(DISTINCT EmailAddress) AS n_spellings, list_sort(list(DISTINCT CustomerID)) AS customer_ids
+FROM customer_account WHERE EmailAddress IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT CustomerID) >= 2
+"""
+
+ADDRESS_DUPLICATE_GROUPS_SQL = """
+SELECT lower(trim(AddressLine1)) AS line1, lower(trim(coalesce(AddressLine2, ''))) AS line2,
+       lower(trim(City)) AS city, lower(trim(StateProvince)) AS state, lower(trim(CountryRegion)) AS country,
+       lower(trim(PostalCode)) AS postal_code, count(DISTINCT AddressID) AS n_ids,
+       list_sort(list(DISTINCT AddressID)) AS address_ids, min(AddressID) AS keep_id
+FROM address
+WHERE AddressLine1 IS NOT NULL AND City IS NOT NULL AND StateProvince IS NOT NULL AND CountryRegion IS NOT NULL
+      AND PostalCode IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5, 6 HAVING count(DISTINCT AddressID) >= 2
+"""

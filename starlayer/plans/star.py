@@ -261,3 +261,181 @@ def build_star(spark: SparkSession, silver: dict[str, DataFrame], gold: str, cal
         register_layer(spark, gold, database, GOLD_SCHEMA)
     rows = [(name, stored[name].count(), len(stored[name].columns)) for name in GOLD_TABLES]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_columns int")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the source-named extract tables), used
+# by the tests to check the star. Dense keys are reproducible: a member's key
+# is its position in (digest, attributes) order, 0-based.
+# ---------------------------------------------------------------------------
+
+def digest_sql(columns: list[str]) -> str:
+    """DuckDB text of the member digest that ``operators.keys.row_digest`` computes."""
+    parts = [
+        f"CASE WHEN {c} IS NULL THEN '-' ELSE CAST(length(CAST({c} AS VARCHAR)) AS VARCHAR) || ':' "
+        f"|| CAST({c} AS VARCHAR) END"
+        for c in columns
+    ]
+    return f"md5(concat_ws('|', {', '.join(parts)}))"
+
+
+def dense_key_sql(name: str, columns: list[str]) -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in columns)
+    return f"CAST(row_number() OVER (ORDER BY {digest_sql(columns)}, {order}) - 1 AS BIGINT) AS {name}"
+
+
+_PRODUCT_COLUMNS = [o for _, o in PRODUCT_ATTRIBUTES]
+
+DIM_PRODUCT_SQL = f"""
+WITH descs AS (
+    SELECT md.ProductModelID,
+           {", ".join(f"max(CASE WHEN trim(md.Culture) = '{c}' THEN pd.Description END) AS {c.replace('-', '_')}_description"
+                      for c in DESCRIPTION_CULTURES)}
+    FROM model_description md JOIN product_description pd ON md.ProductDescriptionID = pd.ProductDescriptionID
+    GROUP BY 1),
+members AS (
+    SELECT DISTINCT p.Name AS Name_Product, p.ProductNumber AS Product_Number, p.Color AS color,
+           p.StandardCost AS Standard_Cost, p.ListPrice AS List_Price, p.Size, p.Weight,
+           strftime(p.SellStartDate, '%Y-%m-%d') AS Sell_Start_Date, strftime(p.SellEndDate, '%Y-%m-%d') AS Sell_End_Date,
+           strftime(p.DiscontinuedDate, '%Y-%m-%d') AS Discontinued_Date, c.Name AS Name_ProductCategory,
+           m.Name AS Name_ProductModel, {", ".join(f"d.{c.replace('-', '_')}_description" for c in DESCRIPTION_CULTURES)}
+    FROM product p JOIN product_category c ON p.ProductCategoryID = c.ProductCategoryID
+    LEFT JOIN product_model m ON p.ProductModelID = m.ProductModelID
+    LEFT JOIN descs d ON m.ProductModelID = d.ProductModelID)
+SELECT {dense_key_sql("Pk_Product", _PRODUCT_COLUMNS)}, * FROM members
+"""
+
+_CUSTOMER_SOURCE = ["NameStyle", "Title", "FirstName", "MiddleName", "LastName", "Suffix", "CompanyName",
+                    "SalesPerson", "EmailAddress", "Phone", "PasswordHash"]
+
+
+def _dim_customer_sql(exclude: tuple[str, ...] = ()) -> str:
+    pairs = [(s, o) for s, o in zip(_CUSTOMER_SOURCE, CUSTOMER_ATTRIBUTES) if o not in exclude]
+    cols = [o for _, o in pairs]
+    return f"""
+WITH members AS (SELECT DISTINCT {", ".join(f"{s} AS {o}" for s, o in pairs)} FROM customer_account)
+SELECT {dense_key_sql("Pk_Customer", cols)}, * FROM members
+"""
+
+
+DIM_CUSTOMER_SQL = _dim_customer_sql()
+DIM_CUSTOMER_NO_SECRETS_SQL = _dim_customer_sql(("Password_Hash",))
+
+_ADDRESS_SOURCE = ["AddressLine1", "AddressLine2", "City", "StateProvince", "CountryRegion", "PostalCode"]
+
+DIM_ADDRESS_SQL = f"""
+WITH members AS (SELECT DISTINCT {", ".join(f"{s} AS {o}" for s, o in zip(_ADDRESS_SOURCE, ADDRESS_ATTRIBUTES))}
+                 FROM address)
+SELECT {dense_key_sql("Pk_Address", ADDRESS_ATTRIBUTES)}, * FROM members
+"""
+
+
+def dim_tiempo_sql(start: str = CALENDAR_START, end: str = "2026-12-31") -> str:
+    months = ", ".join(f"'{m}'" for m in ("Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto",
+                                          "Septiembre", "Octubre", "Noviembre", "Diciembre"))
+    days = ", ".join(f"'{d}'" for d in ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo"))
+    return f"""
+WITH days AS (SELECT CAST(d AS DATE) AS Fecha
+              FROM generate_series(TIMESTAMP '{start} 00:00:00', TIMESTAMP '{end} 00:00:00', INTERVAL 1 DAY) t(d))
+SELECT CAST(datediff('day', DATE '{start}', Fecha) AS BIGINT) AS Pk_Tiempo, Fecha, CAST(year(Fecha) AS INT) AS Ano,
+       CAST(month(Fecha) AS INT) AS Mes, CAST(day(Fecha) AS INT) AS Dia, [{months}][month(Fecha)] AS Nombre_Mes,
+       [{days}][isodow(Fecha)] AS Nombre_Dia_Semana
+FROM days
+"""
+
+
+DIM_TIEMPO_SQL = dim_tiempo_sql()
+
+
+def _link_sql(c: str) -> str:
+    return f"md5(unhex(lpad(hex(CAST({c} AS BIGINT)), 16, '0')))"
+
+
+def _day_key_sql(c: str, start: str = CALENDAR_START, end: str = "2026-12-31") -> str:
+    return (f"CASE WHEN CAST({c} AS DATE) BETWEEN DATE '{start}' AND DATE '{end}' "
+            f"THEN CAST(datediff('day', DATE '{start}', CAST({c} AS DATE)) AS BIGINT) END")
+
+
+FACT_ORDER_DETAIL_SQL = f"""
+WITH dim AS ({DIM_PRODUCT_SQL}),
+id_map AS (SELECT p.ProductID, d.Pk_Product FROM product p
+           JOIN dim d ON p.Name || p.ProductNumber = d.Name_Product || d.Product_Number)
+SELECT {_link_sql("l.SalesOrderID")} AS Key_order, l.OrderQty AS Order_Qty, l.UnitPrice AS Unit_Price,
+       l.UnitPriceDiscount AS Unit_Price_Discount, l.LineTotal AS Line_Total, m.Pk_Product AS Fk_Product
+FROM order_detail l LEFT JOIN id_map m ON l.ProductID = m.ProductID
+"""
+
+# Every fact_orden column except its surrogate key, whose values depend on partitioning.
+FACT_ORDEN_ROWS_SQL = f"""
+WITH dc AS ({DIM_CUSTOMER_SQL}), da AS ({DIM_ADDRESS_SQL}),
+addr_keys AS (
+    SELECT a.AddressID, da.Pk_Address FROM address a
+    LEFT JOIN da ON a.AddressLine1 || coalesce(a.AddressLine2, '') || a.City || a.CountryRegion
+                    = da.Address_Line1 || coalesce(da.Address_Line2, '') || da.City || da.Country_Region)
+SELECT {_link_sql("h.SalesOrderID")} AS Key_Order_Detail, h.RevisionNumber AS Revision_Number, h.Status,
+       h.OnlineOrderFlag AS Online_Order_Flag, h.SalesOrderNumber AS Sales_Order_Number,
+       h.AccountNumber AS Account_Number, h.CreditCardApprovalCode AS Credit_Card_Approval_Code,
+       h.SubTotal AS Sub_Total, h.TaxAmt AS Tax_Amt, h.Freight, h.TotalDue AS Total_Due,
+       dc.Pk_Customer AS Fk_Customer, ka.Pk_Address AS Fk_Customer_Address, kb.Pk_Address AS Fk_Bill_Address,
+       ks.Pk_Address AS Fk_ship_Address, {_day_key_sql("h.ShipDate")} AS Fk_Ship_Date,
+       {_day_key_sql("h.OrderDate")} AS Fk_Order_Date, {_day_key_sql("h.DueDate")} AS Fk_Due_Date
+FROM order_header h
+JOIN customer_account c ON h.CustomerID = c.CustomerID
+JOIN customer_address ca ON c.CustomerID = ca.CustomerID
+JOIN addr_keys ka ON ca.AddressID = ka.AddressID
+JOIN addr_keys kb ON h.BillToAddressID = kb.AddressID
+JOIN addr_keys ks ON h.ShipToAddressID = ks.AddressID
+LEFT JOIN dc ON dc.Email_Address = c.EmailAddress
+"""
+
+FACT_ORDEN_ONE_PER_ORDER_SQL = f"""
+WITH dc AS ({DIM_CUSTOMER_SQL}), da AS ({DIM_ADDRESS_SQL}),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY SalesOrderID
+                                     ORDER BY RevisionNumber DESC, ModifiedDate DESC) AS rn
+        FROM order_header) WHERE rn = 1),
+latest_customer AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY ModifiedDate DESC) AS rn
+        FROM customer_account) WHERE rn = 1),
+cust_keys AS (
+    SELECT c.CustomerID, min(dc.Pk_Customer) AS Pk_Customer FROM latest_customer c JOIN dc ON
+        {" AND ".join(f"c.{s} IS NOT DISTINCT FROM dc.{o}" for s, o in zip(_CUSTOMER_SOURCE, CUSTOMER_ATTRIBUTES))}
+    GROUP BY 1),
+addr_keys AS (
+    SELECT a.AddressID, min(da.Pk_Address) AS Pk_Address FROM address a JOIN da ON
+        {" AND ".join(f"a.{s} IS NOT DISTINCT FROM da.{o}" for s, o in zip(_ADDRESS_SOURCE, ADDRESS_ATTRIBUTES))}
+    GROUP BY 1)
+SELECT {_link_sql("o.SalesOrderID")} AS Key_Order_Detail, o.RevisionNumber AS Revision_Number, o.Status,
+       o.SubTotal AS Sub_Total, o.TotalDue AS Total_Due, ck.Pk_Customer AS Fk_Customer,
+       kb.Pk_Address AS Fk_Bill_Address, ks.Pk_Address AS Fk_ship_Address,
+       {_day_key_sql("o.ShipDate")} AS Fk_Ship_Date, {_day_key_sql("o.OrderDate")} AS Fk_Order_Date,
+       {_day_key_sql("o.DueDate")} AS Fk_Due_Date
+FROM latest o LEFT JOIN cust_keys ck ON o.CustomerID = ck.CustomerID
+LEFT JOIN addr_keys kb ON o.BillToAddressID = kb.AddressID
+LEFT JOIN addr_keys ks ON o.ShipToAddressID = ks.AddressID
+"""
+
+STAR_REVENUE_BY_CATEGORY_SQL = f"""
+WITH dim AS ({DIM_PRODUCT_SQL}),
+id_map AS (SELECT p.ProductID, d.Name_ProductCategory FROM product p
+           JOIN dim d ON p.Name || p.ProductNumber = d.Name_Product || d.Product_Number)
+SELECT m.Name_ProductCategory, count(*) AS n_lines, CAST(sum(l.OrderQty) AS BIGINT) AS units,
+       CAST(sum(l.LineTotal) AS DECIMAL(38,6)) AS revenue
+FROM order_detail l LEFT JOIN id_map m ON l.ProductID = m.ProductID
+GROUP BY 1
+"""
+
+STAR_COUNTS_SQL = f"""
+SELECT 'dim_product' AS table_name, (SELECT count(*) FROM ({DIM_PRODUCT_SQL})) AS n_rows, 19 AS n_columns
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM ({DIM_CUSTOMER_SQL})), 12
+UNION ALL SELECT 'dim_address', (SELECT count(*) FROM ({DIM_ADDRESS_SQL})), 7
+UNION ALL SELECT 'dim_tiempo', (SELECT count(*) FROM ({DIM_TIEMPO_SQL})), 7
+UNION ALL SELECT 'fact_orden', (SELECT count(*) FROM ({FACT_ORDEN_ROWS_SQL})), 19
+UNION ALL SELECT 'fact_order_detail', (SELECT count(*) FROM order_detail), 6
+"""
+
+BUILD_STAR_SQL = f"""
+SELECT table_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_columns AS INT) AS n_columns FROM ({STAR_COUNTS_SQL})
+"""

@@ -260,3 +260,59 @@ def star_revenue_by_category(spark: SparkSession, source_dir: str, database: str
         F.sum("Order_Qty").cast("bigint").alias("units"),
         F.sum("Line_Total").cast("decimal(38,6)").alias("revenue"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the source-named extract tables), used
+# by the tests to check the jobs above on small data.
+# ---------------------------------------------------------------------------
+
+DISCOVER_BASE_TABLES_SQL = """
+SELECT TABLE_SCHEMA AS SchemaName, TABLE_NAME AS TableName FROM source_tables
+WHERE TABLE_SCHEMA = 'SalesLT' AND TABLE_TYPE = 'BASE TABLE'
+"""
+
+STANDARDIZE_ORDER_HEADER_SQL = """
+SELECT SalesOrderID AS Sales_Order_ID, RevisionNumber AS Revision_Number, strftime(OrderDate, '%Y-%m-%d') AS Order_Date,
+       strftime(DueDate, '%Y-%m-%d') AS Due_Date, strftime(ShipDate, '%Y-%m-%d') AS Ship_Date, Status,
+       OnlineOrderFlag AS Online_Order_Flag, CustomerID AS Customer_ID, SubTotal AS Sub_Total, TotalDue AS Total_Due,
+       strftime(ModifiedDate, '%Y-%m-%d') AS Modified_Date_SalesOrderHeader
+FROM order_header
+"""
+
+SOURCE_QUERY_EXTRACT_SQL = """
+SELECT SalesOrderID, RevisionNumber, Status, OrderDate, CustomerID, TotalDue, ModifiedDate
+FROM order_header WHERE Status = 5
+"""
+
+INGEST_ADDRESS_DECLARED_SQL = """
+SELECT CAST(AddressID AS INT) AS AddressID, AddressLine1, AddressLine2, City, StateProvince, CountryRegion,
+       PostalCode, rowguid, ModifiedDate
+FROM address
+"""
+
+_SOURCE_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS TableName, (SELECT count(*) FROM {file}) AS n_rows, "
+    f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{file}') AS n_columns"
+    for name, file in sorted(SOURCE_FILES.items())
+)
+
+INGEST_SCHEMA_BRONZE_SQL = f"""
+SELECT 'SalesLT' AS SchemaName, TableName, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_columns AS INT) AS n_columns
+FROM ({_SOURCE_COUNTS})
+"""
+
+REGISTER_LAYER_SQL = f"""
+SELECT 'bronze' AS database, lower(TableName) AS table_name, CAST(n_rows AS BIGINT) AS n_rows FROM ({_SOURCE_COUNTS})
+"""
+
+PUBLISH_GOLD_VIEWS_SQL = f"""
+SELECT table_name AS view_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_columns AS INT) AS n_columns
+FROM ({star.STAR_COUNTS_SQL})
+"""
+
+REFRESH_WAREHOUSE_SQL = f"""
+SELECT 'bronze' AS stage, 10 AS n_tables, CAST(sum(n_rows) AS BIGINT) AS n_rows FROM ({_SOURCE_COUNTS})
+UNION ALL SELECT 'silver', 10, CAST(sum(n_rows) AS BIGINT) FROM ({_SOURCE_COUNTS})
+UNION ALL SELECT 'gold', 6, CAST(sum(n_rows) AS BIGINT) FROM ({star.STAR_COUNTS_SQL})
+"""
