@@ -39,3 +39,17 @@ def category_tree_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product category with its root, depth and the path of names from the root."""
     t = Extracts(spark, source_dir)
     return tree_paths(t.product_category, "ProductCategoryID", "ParentProductCategoryID", "Name")
+
+
+# Reference SQL for the category paths (DuckDB, tables under their file names).
+CATEGORY_TREE_PATHS_SQL = """
+WITH RECURSIVE tree AS (
+    SELECT c.ProductCategoryID, c.ProductCategoryID AS root_id, 0 AS depth, c.Name AS path
+    FROM product_category c
+    WHERE c.ParentProductCategoryID IS NULL
+       OR c.ParentProductCategoryID NOT IN (SELECT ProductCategoryID FROM product_category)
+    UNION ALL
+    SELECT c.ProductCategoryID, t.root_id, t.depth + 1, t.path || ' > ' || c.Name
+    FROM product_category c JOIN tree t ON c.ParentProductCategoryID = t.ProductCategoryID)
+SELECT ProductCategoryID, root_id, CAST(depth AS INT) AS depth, path FROM tree
+"""

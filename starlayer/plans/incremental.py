@@ -123,3 +123,14 @@ def merge_into_current(spark: SparkSession, path: str, batch: DataFrame, key: st
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The stored current-state table without its bucket column."""
     return spark.read.parquet(path).drop("bucket")
+
+
+# Reference SQL for one extract from the default watermark (DuckDB, tables under their file names).
+INCREMENTAL_EXTRACT_WATERMARK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, count(*) FILTER (WHERE ModifiedDate > TIMESTAMP '{DEFAULT_WATERMARK}')
+           AS n_extracted,
+       coalesce(max(ModifiedDate) FILTER (WHERE ModifiedDate > TIMESTAMP '{DEFAULT_WATERMARK}'),
+                TIMESTAMP '{DEFAULT_WATERMARK}') AS new_watermark
+FROM {name}"""
+    for name in INCREMENTAL_TABLES
+)

@@ -146,8 +146,14 @@ def stream_order_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/silver")
 
 
-def order_sessions(orders: DataFrame, gap: str = "30 days") -> DataFrame:
-    """Per customer, orders grouped into sessions split by gaps of at least ``gap``."""
+def order_sessions(orders: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Per customer, orders grouped into sessions; a gap of ``gap_days`` or more starts a new one.
+
+    A session window merges events whose distance is at most its gap, so the
+    gap is set one microsecond (the timestamp resolution) below ``gap_days``:
+    orders exactly ``gap_days`` apart then fall into separate sessions.
+    """
+    gap = f"{gap_days * 86_400_000_000 - 1} microseconds"
     unique = orders.select("CustomerID", "SalesOrderID", "OrderDate").dropDuplicates(
         ["CustomerID", "SalesOrderID", "OrderDate"])
     return unique.groupBy("CustomerID", F.session_window("OrderDate", gap)).agg(
@@ -164,3 +170,36 @@ def stream_customer_order_sessions(spark: SparkSession, source_dir: str) -> Data
     run_available(order_sessions(headers).writeStream.outputMode("complete").foreachBatch(
         _overwrite_each_batch(out)), f"{root}/checkpoint")
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL: the final tables equal these batch queries over the whole
+# input (DuckDB, tables under their file names).
+# ---------------------------------------------------------------------------
+
+STREAM_ORDER_LINES_BRONZE_SQL = """
+SELECT *, CAST(ModifiedDate AS DATE) AS ingest_date FROM order_detail
+"""
+
+STREAM_HOURLY_LINE_REVENUE_SQL = """
+SELECT date_trunc('hour', ModifiedDate) AS window_start, count(*) AS n_lines,
+       CAST(coalesce(sum(LineTotal), 0) AS DECIMAL(38,6)) AS revenue
+FROM (SELECT DISTINCT * FROM order_detail) GROUP BY 1
+"""
+
+STREAM_ORDER_DEDUP_SQL = """
+SELECT DISTINCT SalesOrderID, RevisionNumber, Status, ShipDate, TotalDue, ModifiedDate FROM order_header
+"""
+
+STREAM_CUSTOMER_ORDER_SESSIONS_SQL = """
+WITH orders AS (SELECT CustomerID, SalesOrderID, min(OrderDate) AS OrderDate FROM order_header GROUP BY 1, 2),
+marked AS (
+    SELECT *, CASE WHEN lag(OrderDate) OVER w IS NULL OR OrderDate - lag(OrderDate) OVER w >= INTERVAL 30 DAY
+                   THEN 1 ELSE 0 END AS new_session
+    FROM orders WINDOW w AS (PARTITION BY CustomerID ORDER BY OrderDate)),
+numbered AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY CustomerID ORDER BY OrderDate ROWS UNBOUNDED PRECEDING) AS sid
+    FROM marked)
+SELECT CustomerID, min(OrderDate) AS session_start, max(OrderDate) AS session_end, count(*) AS n_orders
+FROM numbered GROUP BY CustomerID, sid
+"""
