@@ -31,19 +31,29 @@ def latest_per_key(df: DataFrame, keys: list[str] | str, order_by: list[str] | s
     return out.select(*[F.col(f"_best._row.`{c}`").alias(c) for c in df.columns], *(extra or {}).keys())
 
 
-def latest_orders(order_header: DataFrame, with_versions: bool = False) -> DataFrame:
+def _keep(df: DataFrame, leading: list[str], columns: list[str] | None) -> DataFrame:
+    """Project to the key, ordering and requested columns so the scan reads only those."""
+    if columns is None:
+        return df
+    return df.select(*dict.fromkeys([*leading, *columns]))
+
+
+def latest_orders(order_header: DataFrame, with_versions: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Current state of every order: its highest ``RevisionNumber`` row.
 
     Extract repeats are identical, so which copy wins does not matter.
     ``with_versions`` adds ``n_versions``, the number of distinct revisions.
+    ``columns`` limits the row to the columns a caller needs (all by default).
     """
+    order_header = _keep(order_header, ["SalesOrderID", "RevisionNumber", "ModifiedDate"], columns)
     extra = {"n_versions": F.size(F.collect_set("RevisionNumber")).cast("int")} if with_versions else None
     return latest_per_key(order_header, "SalesOrderID", ["RevisionNumber", "ModifiedDate"], extra)
 
 
-def latest_customers(customer_account: DataFrame) -> DataFrame:
+def latest_customers(customer_account: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest state of every customer: its row with the greatest ``ModifiedDate``."""
-    return latest_per_key(customer_account, "CustomerID", "ModifiedDate")
+    return latest_per_key(_keep(customer_account, ["CustomerID", "ModifiedDate"], columns), "CustomerID",
+                          "ModifiedDate")
 
 
 def distinct_lines(order_detail: DataFrame, columns: list[str]) -> DataFrame:

@@ -112,7 +112,8 @@ def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str, rsd
 def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order at its latest revision, with its number of distinct revisions."""
     t = Extracts(spark, source_dir)
-    return latest_orders(t.order_header, with_versions=True).select(
+    cols = ["Status", "OrderDate", "ShipDate", "CustomerID", "TotalDue"]
+    return latest_orders(t.order_header, with_versions=True, columns=cols).select(
         "SalesOrderID", "RevisionNumber", "Status", "OrderDate", "ShipDate", "CustomerID", "TotalDue",
         "ModifiedDate", "n_versions")
 
@@ -120,7 +121,8 @@ def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest row of every customer."""
     t = Extracts(spark, source_dir)
-    return latest_customers(t.customer_account).select(
+    cols = ["FirstName", "LastName", "CompanyName", "SalesPerson", "EmailAddress", "Phone"]
+    return latest_customers(t.customer_account, cols).select(
         "CustomerID", "FirstName", "LastName", "CompanyName", "SalesPerson", "EmailAddress", "Phone",
         "ModifiedDate")
 
@@ -128,7 +130,7 @@ def current_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame
 def ship_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipped orders per order month: average and longest days to ship, and late shipments."""
     t = Extracts(spark, source_dir)
-    shipped = latest_orders(t.order_header).where(F.col("ShipDate").isNotNull())
+    shipped = latest_orders(t.order_header, columns=["OrderDate", "ShipDate", "DueDate"]).where(F.col("ShipDate").isNotNull())
     days = F.datediff(F.to_date("ShipDate"), F.to_date("OrderDate"))
     return shipped.groupBy(month_text("OrderDate").alias("month")).agg(
         F.count(F.lit(1)).alias("n_shipped"),
@@ -141,7 +143,7 @@ def ship_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders shipped after their due day, with the delay in days."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["CustomerID", "OrderDate", "DueDate", "ShipDate"])
     late = orders.where(F.col("ShipDate").isNotNull() & (F.to_date("ShipDate") > F.to_date("DueDate")))
     return late.select("SalesOrderID", "CustomerID", "OrderDate", "DueDate", "ShipDate",
                        F.datediff(F.to_date("ShipDate"), F.to_date("DueDate")).cast("int").alias("days_late"))
@@ -151,7 +153,8 @@ def open_orders_backlog(spark: SparkSession, source_dir: str, as_of="2026-12-31
     """Orders in process, approved or backordered as of a cut-off, with age and value."""
     t = Extracts(spark, source_dir)
     cut = ntz_literal(as_of)
-    known = latest_orders(t.order_header.where(F.col("ModifiedDate") <= cut))
+    known = latest_orders(t.order_header.where(F.col("ModifiedDate") <= cut),
+                          columns=["Status", "OrderDate", "DueDate", "TotalDue"])
     open_ = known.where(F.col("Status").isin(1, 2, 3) & (F.col("OrderDate") <= cut))
     return open_.select(
         "SalesOrderID", "Status",
@@ -163,7 +166,7 @@ def open_orders_backlog(spark: SparkSession, source_dir: str, as_of="2026-12-31
 def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and money due per order year and status."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["OrderDate", "Status", "TotalDue"])
     return orders.groupBy(F.year("OrderDate").alias("year"), "Status").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("TotalDue").cast("decimal(29,4)").alias("total_due"),
     ).select("year", "Status", decode_labels("Status", ORDER_STATUS_NAMES).alias("status_name"),
@@ -173,7 +176,7 @@ def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def freight_share_by_ship_method(spark: SparkSession, source_dir: str) -> DataFrame:
     """Freight relative to goods value per shipping method."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["ShipMethod", "Freight", "SubTotal"])
     agg = orders.groupBy("ShipMethod").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("Freight").cast("decimal(29,4)").alias("freight"),
@@ -186,10 +189,10 @@ def freight_share_by_ship_method(spark: SparkSession, source_dir: str) -> DataFr
 def salesperson_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, customers and money due per account representative and year."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["CustomerID", "OrderDate", "TotalDue"])
     per_customer = orders.groupBy("CustomerID", F.year("OrderDate").alias("year")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("TotalDue").alias("due"))
-    reps = latest_customers(t.customer_account).select("CustomerID", "SalesPerson")
+    reps = latest_customers(t.customer_account, ["SalesPerson"]).select("CustomerID", "SalesPerson")
     return (
         per_customer.join(reps, "CustomerID", "left")
         .groupBy("SalesPerson", "year").agg(
@@ -203,7 +206,7 @@ def salesperson_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and money per shipping country and order year."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["ShipToAddressID", "OrderDate", "SubTotal", "TotalDue"])
     per_address = orders.groupBy("ShipToAddressID", F.year("OrderDate").alias("year")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("SubTotal").alias("sub"), F.sum("TotalDue").alias("due"))
     countries = t.address.select(F.col("AddressID").alias("_aid"), F.trim("CountryRegion").alias("country"))
@@ -220,7 +223,8 @@ def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: first and last order, order count, money spent and average order."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header).where(~F.col("Status").isin(*REJECTED_OR_CANCELLED))
+    orders = latest_orders(t.order_header, columns=["CustomerID", "Status", "OrderDate", "TotalDue"]).where(
+        ~F.col("Status").isin(*REJECTED_OR_CANCELLED))
     agg = orders.groupBy("CustomerID").agg(
         F.min("OrderDate").alias("first_order"), F.max("OrderDate").alias("last_order"),
         F.count(F.lit(1)).alias("n_orders"), F.sum("TotalDue").cast("decimal(29,4)").alias("total_due"),
@@ -231,11 +235,11 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_customers_per_year(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The k customers with the most money due per order year, ties kept."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["OrderDate", "CustomerID", "TotalDue"])
     per_year = orders.groupBy(F.year("OrderDate").alias("year"), "CustomerID").agg(
         F.sum("TotalDue").cast("decimal(29,4)").alias("total_due"), F.count(F.lit(1)).alias("n_orders"))
     top = top_k_per_group(per_year, ["year"], [F.col("total_due").desc()], k, salt_cols=["CustomerID"])
-    names = latest_customers(t.customer_account).select(F.col("CustomerID").alias("_cid"),
+    names = latest_customers(t.customer_account, ["CompanyName"]).select(F.col("CustomerID").alias("_cid"),
                                                        F.col("CompanyName").alias("company"))
     return top.join(names, F.col("CustomerID") == F.col("_cid"), "left").select(
         "year", "CustomerID", "company", "total_due", "n_orders", "rnk")
@@ -244,7 +248,7 @@ def top_customers_per_year(spark: SparkSession, source_dir: str, k: int = 20) ->
 def online_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of orders placed online per order month."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["OrderDate", "OnlineOrderFlag"])
     agg = orders.groupBy(month_text("OrderDate").alias("month")).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum(F.when(F.col("OnlineOrderFlag"), 1).otherwise(0)).cast("bigint").alias("n_online"))
@@ -254,7 +258,7 @@ def online_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_rollup_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money due by billing country, state and city with subtotals and a grand total."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["BillToAddressID", "TotalDue"])
     per_address = orders.groupBy("BillToAddressID").agg(F.count(F.lit(1)).alias("n"), F.sum("TotalDue").alias("due"))
     places = t.address.select(F.col("AddressID").alias("_aid"), F.trim("CountryRegion").alias("country"),
                               F.trim("StateProvince").alias("state"), F.trim("City").alias("city"))
@@ -269,7 +273,7 @@ def revenue_rollup_geography(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and money due per weekday of the order, with the calendar's Spanish day names."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["OrderDate", "TotalDue"])
     return orders.groupBy(day_of_week_iso("OrderDate").cast("int").alias("day_no")).agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("TotalDue").cast("decimal(29,4)").alias("total_due"),
     ).select("day_no", decode_labels("day_no", dict(enumerate(WEEKDAY_NAMES_ES, start=1))).alias(
@@ -280,7 +284,7 @@ def customer_rfm_features(spark: SparkSession, source_dir: str, as_of="2026-07-0
     """Recency, frequency, money and tenure per customer as of a day."""
     t = Extracts(spark, source_dir)
     cut = ntz_literal(as_of)
-    orders = latest_orders(t.order_header).where(
+    orders = latest_orders(t.order_header, columns=["CustomerID", "Status", "OrderDate", "TotalDue"]).where(
         ~F.col("Status").isin(*REJECTED_OR_CANCELLED) & (F.col("OrderDate") < cut))
     day = F.to_date(cut)
     return orders.groupBy("CustomerID").agg(

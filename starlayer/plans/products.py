@@ -26,7 +26,7 @@ COVERAGE_CULTURES = ["en", "fr", "he", "th", "ar", "zh-cht"]
 def _lines_with_orders(t: Extracts, columns: list[str]) -> DataFrame:
     """Distinct lines joined to their order's current row (lines with no order drop out)."""
     lines = distinct_lines(t.order_detail, ["SalesOrderID", *columns])
-    orders = latest_orders(t.order_header).select("SalesOrderID", "OrderDate")
+    orders = latest_orders(t.order_header, columns=["OrderDate"]).select("SalesOrderID", "OrderDate")
     return lines.join(orders, "SalesOrderID", "inner")
 
 
@@ -260,7 +260,7 @@ def write_lines_partitioned_by_month(spark: SparkSession, source_dir: str) -> Da
     partitions present in the input are overwritten.
     """
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header).select(
+    orders = latest_orders(t.order_header, columns=["OrderDate"]).select(
         "SalesOrderID", F.year("OrderDate").alias("year"), F.month("OrderDate").alias("month"))
     lines = t.order_detail.join(orders, "SalesOrderID", "left")
     path = new_work_dir(spark, "lines-by-month")

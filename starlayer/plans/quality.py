@@ -247,7 +247,7 @@ def validate_order_header(spark: SparkSession, source_dir: str, blocking: dict[s
 def order_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose header money disagrees with their lines or with itself."""
     t = Extracts(spark, source_dir)
-    orders = latest_orders(t.order_header)
+    orders = latest_orders(t.order_header, columns=["SubTotal", "TotalDue", "TaxAmt", "Freight"])
     sums = distinct_lines(t.order_detail, ["SalesOrderID", "LineTotal"]).groupBy(
         F.col("SalesOrderID").alias("_oid")).agg(F.sum(F.coalesce("LineTotal", F.lit(0))).alias("_sum"))
     joined = orders.join(sums, F.col("SalesOrderID") == F.col("_oid"), "left")

@@ -203,10 +203,11 @@ def build_fact_orden_one_per_order(order_header: DataFrame, customer_account: Da
     address keys are the members equal to the address row on all six
     attributes. Unknown or NULL ids give NULL keys.
     """
-    orders = latest_orders(order_header)
+    orders = latest_orders(order_header, columns=["CustomerID", "BillToAddressID", "ShipToAddressID", "ShipDate",
+                                                  "OrderDate", "DueDate", "Status", "SubTotal", "TotalDue"])
     src_attrs = ["NameStyle", "Title", "FirstName", "MiddleName", "LastName", "Suffix", "CompanyName",
                  "SalesPerson", "EmailAddress", "Phone", "PasswordHash"]
-    customers = latest_customers(customer_account).select("CustomerID", *src_attrs)
+    customers = latest_customers(customer_account, src_attrs).select("CustomerID", *src_attrs)
     cust_map = lookup_composite_key(customers, src_attrs, dim_customer, CUSTOMER_ATTRIBUTES, "Pk_Customer",
                                     "Fk_Customer", match="columns", on_duplicate="min").select(
         F.col("CustomerID").alias("_cid"), "Fk_Customer")
