@@ -119,10 +119,18 @@ _EPOCH_NTZ = "1970-01-01 00:00:00"
 def ntz_to_instant(c: Column | str) -> Column:
     """A zoneless timestamp read as UTC, as an instant (``timestamp``) for event-time operators.
 
-    Computed from the microsecond distance to the epoch, so it does not
-    depend on the session zone or its daylight-saving gaps.
+    The epoch microseconds are assembled from the day number and the time of
+    day, which are zone-free for zoneless values, so neither the session zone
+    nor its daylight-saving gaps can shift the result.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(c)))
+    t = _col(c)
+    micros = (
+        F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(t).cast("bigint") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+    )
+    return F.timestamp_micros(micros)
 
 
 def instant_to_ntz(c: Column | str) -> Column:
