@@ -21,7 +21,7 @@ from starlayer.operators.dimensions import distinct_members, pivot_attributes
 from starlayer.operators.joins import concat_key, small_side
 from starlayer.operators.keys import surrogate_key
 from starlayer.operators.latest import latest_customers, latest_orders
-from starlayer.operators.lookups import lookup_composite_key, lookup_date_key, translate_key
+from starlayer.operators.lookups import lookup_composite_key, lookup_date_key
 from starlayer.sources.tables import overwrite_merge_schema, register_layer, table_path
 
 GOLD_SCHEMA = "SalesLT"
