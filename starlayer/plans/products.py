@@ -262,7 +262,9 @@ def write_lines_partitioned_by_month(spark: SparkSession, source_dir: str) -> Da
     t = Extracts(spark, source_dir)
     orders = latest_orders(t.order_header, columns=["OrderDate"]).select(
         "SalesOrderID", F.year("OrderDate").alias("year"), F.month("OrderDate").alias("month"))
-    lines = t.order_detail.join(orders, "SalesOrderID", "left")
+    # Rebalance on the partition columns: few files per folder, and adaptive execution splits a
+    # month that holds a large share of the lines over several tasks instead of one.
+    lines = t.order_detail.join(orders, "SalesOrderID", "left").hint("rebalance", "year", "month")
     path = new_work_dir(spark, "lines-by-month")
     write_table(lines, path, partition_by=["year", "month"], dynamic_partitions=True)
     stored = spark.read.parquet(path)
