@@ -1,0 +1,56 @@
+"""Bounded-memory frequency sketches.
+
+``heavy_hitters`` finds the values of a column that occur in at least a given
+share of the rows in one pass. Each task keeps a Misra-Gries summary of at
+most ``k`` counters over its rows (weighted updates per Arrow batch); the
+summaries are merged by summing counters per value, a mergeable-summary
+property: every estimate undercounts by at most ``n / (k + 1)`` in total, so
+with ``k + 1 >= 1 / epsilon`` the error is at most ``epsilon * n``. Memory per
+task is ``k`` counters whatever the data size, and only ``k`` rows per task
+are shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarize(column: str, k: int):
+    """A per-partition Misra-Gries summarizer; self-contained so executors need only pandas."""
+
+    def summarize(batches):
+        import pandas as pd
+
+        counters: dict = {}
+        for batch in batches:
+            for value, count in batch[column].value_counts(dropna=True).items():
+                counters[value] = counters.get(value, 0) + int(count)
+            if len(counters) > k:
+                # Subtract the (k+1)-th largest count from all counters; keep the positive ones.
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {v: c - cut for v, c in counters.items() if c > cut}
+        yield pd.DataFrame({"value": list(counters.keys()), "count": list(counters.values())})
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float, epsilon: float | None = None) -> DataFrame:
+    """Values of ``column`` in at least ``support`` of the rows, with estimated counts.
+
+    Guarantees (n = rows): every value with at least ``support * n`` rows is
+    returned; no value with fewer than ``(support - epsilon) * n`` rows is;
+    each estimate is at most ``epsilon * n`` below the true count. ``epsilon``
+    defaults to ``support / 4``. Returns ``value`` (the column's type) and
+    ``est``.
+    """
+    epsilon = epsilon or support / 4
+    k = math.ceil(1 / epsilon)
+    value_type = df.schema[column].dataType.simpleString()
+    n = df.count()
+    summaries = df.select(column).mapInPandas(_summarize(column, k), f"value {value_type}, count bigint")
+    merged = summaries.groupBy("value").agg(F.sum("count").alias("est"))
+    # Estimates undercount by at most n / (k + 1) <= epsilon * n.
+    return merged.where(F.col("est") >= F.lit(support * n - n / (k + 1)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starlayer.operators.joins import small_side
 from starlayer.operators.latest import distinct_lines, latest_orders
+from starlayer.operators.sketches import heavy_hitters
 from starlayer.operators.topk import top_k_per_group
 from starlayer.plans.common import month_text, product_categories, scalar
 from starlayer.plans.sales_source import Extracts
@@ -240,17 +241,19 @@ def approx_line_total_quantiles(spark: SparkSession, source_dir: str, accuracy:
     )
 
 
-def approx_frequent_products(spark: SparkSession, source_dir: str, support: float = 0.01) -> DataFrame:
-    """Products on at least ``support`` of all order lines, with their line counts.
+def approx_frequent_products(spark: SparkSession, source_dir: str, support: float = 0.01,
+                             epsilon: float = 0.0025) -> DataFrame:
+    """Products on at least ``support`` of all order lines, found with a bounded-memory sketch.
 
-    One aggregation pass with map-side partial counts: each task keeps one
-    counter per product it sees, so memory is bounded by the catalog, and
-    only per-task counters are shuffled.
+    Each task summarizes its lines in at most ``1 / epsilon`` counters
+    (Misra-Gries); summaries are summed per product. Every product with at
+    least ``support`` of the lines is returned, none below
+    ``support - epsilon``, and each count is at most ``epsilon`` of the
+    lines below the truth.
     """
     t = Extracts(spark, source_dir)
-    n = t.order_detail.count()
-    counts = t.order_detail.groupBy("ProductID").agg(F.count(F.lit(1)).alias("est_lines"))
-    return counts.where(F.col("est_lines") >= F.lit(support * n))
+    found = heavy_hitters(t.order_detail, "ProductID", support, epsilon)
+    return found.select(F.col("value").alias("ProductID"), F.col("est").alias("est_lines"))
 
 
 def write_lines_partitioned_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

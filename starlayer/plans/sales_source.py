@@ -62,16 +62,24 @@ def read(spark: SparkSession, source_dir: str, file_name: str) -> DataFrame:
 
 
 class Extracts:
-    """Lazy access to the sales extracts of one folder by file name."""
+    """Lazy access to the sales extracts of one folder by file name.
+
+    Each table is resolved once (file listing and footer read) and the same
+    DataFrame is handed out on every later access, so a report that uses a
+    table twice plans two identical scans Spark can reuse.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, file_name: str) -> DataFrame:
         if file_name.startswith("_"):
             raise AttributeError(file_name)
-        return read(self.spark, self.source_dir, file_name)
+        if file_name not in self._tables:
+            self._tables[file_name] = read(self.spark, self.source_dir, file_name)
+        return self._tables[file_name]
 
 
 def silver_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
