@@ -345,7 +345,23 @@ FROM days
 """
 
 
-DIM_TIEMPO_SQL = dim_tiempo_sql()
+DIM_TIEMPO_SQL = """
+WITH bounds AS (
+    SELECT make_date(CAST(year(greatest(max(OrderDate), max(DueDate), max(ShipDate))) AS INT), 12, 31) AS last_day
+    FROM order_header),
+days AS (SELECT CAST(d AS DATE) AS Fecha
+         FROM bounds, generate_series(TIMESTAMP '2008-01-01 00:00:00', CAST(bounds.last_day AS TIMESTAMP),
+                                      INTERVAL 1 DAY) t(d))
+SELECT CAST(datediff('day', DATE '2008-01-01', Fecha) AS BIGINT) AS Pk_Tiempo, Fecha, CAST(year(Fecha) AS INT) AS Ano,
+       CAST(month(Fecha) AS INT) AS Mes, CAST(day(Fecha) AS INT) AS Dia,
+       ['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre', 'Octubre',
+        'Noviembre', 'Diciembre'][month(Fecha)] AS Nombre_Mes,
+       ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo'][isodow(Fecha)] AS Nombre_Dia_Semana
+FROM days
+"""
+
+# The calendar the star build uses: 2008-01-01 to the end of the data's time span.
+STAR_CALENDAR_SQL = dim_tiempo_sql()
 
 
 def _link_sql(c: str) -> str:
@@ -432,7 +448,7 @@ STAR_COUNTS_SQL = f"""
 SELECT 'dim_product' AS table_name, (SELECT count(*) FROM ({DIM_PRODUCT_SQL})) AS n_rows, 19 AS n_columns
 UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM ({DIM_CUSTOMER_SQL})), 12
 UNION ALL SELECT 'dim_address', (SELECT count(*) FROM ({DIM_ADDRESS_SQL})), 7
-UNION ALL SELECT 'dim_tiempo', (SELECT count(*) FROM ({DIM_TIEMPO_SQL})), 7
+UNION ALL SELECT 'dim_tiempo', (SELECT count(*) FROM ({STAR_CALENDAR_SQL})), 7
 UNION ALL SELECT 'fact_orden', (SELECT count(*) FROM ({FACT_ORDEN_ROWS_SQL})), 19
 UNION ALL SELECT 'fact_order_detail', (SELECT count(*) FROM order_detail), 6
 """

@@ -198,9 +198,21 @@ def dim_address(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored_gold(spark, source_dir, ["dim_address"])["dim_address"]
 
 
-def dim_tiempo(spark: SparkSession, source_dir: str, calendar_end=CALENDAR_END) -> DataFrame:
-    """The calendar dimension from 2008-01-01 to the calendar end."""
-    return star.build_dim_tiempo(spark, star.CALENDAR_START, calendar_end)
+def calendar_end_from_orders(spark: SparkSession, source_dir: str):
+    """Last day of the year of the latest order, due or ship date in the order header."""
+    h = read(spark, source_dir, "order_header")
+    latest = h.agg(F.greatest(F.max("OrderDate"), F.max("DueDate"), F.max("ShipDate")).alias("d")).first()["d"]
+    return latest.date().replace(month=12, day=31)
+
+
+def dim_tiempo(spark: SparkSession, source_dir: str, calendar_end=None) -> DataFrame:
+    """The calendar dimension from 2008-01-01 to ``calendar_end``.
+
+    Without an explicit end the calendar runs to the end of the year of the
+    latest date in the order header, so it covers every order, due and ship day.
+    """
+    end = calendar_end or calendar_end_from_orders(spark, source_dir)
+    return star.build_dim_tiempo(spark, star.CALENDAR_START, end)
 
 
 def fact_orden(spark: SparkSession, source_dir: str) -> DataFrame:
