@@ -258,9 +258,12 @@ def build_star(spark: SparkSession, silver: dict[str, DataFrame], gold: str, cal
                                                           stored["dim_tiempo"], days), gold, "fact_orden")
     stored["fact_order_detail"] = _store(spark, build_fact_order_detail(silver, stored["dim_product"]),
                                          gold, "fact_order_detail")
+    counts = {}
     if database:
-        register_layer(spark, gold, database, GOLD_SCHEMA)
-    rows = [(name, stored[name].count(), len(stored[name].columns)) for name in GOLD_TABLES]
+        # Registration already counts each table through its catalog name.
+        counts = {r["table_name"]: r["n_rows"] for r in register_layer(spark, gold, database, GOLD_SCHEMA).collect()}
+    rows = [(name, counts[name] if name in counts else stored[name].count(), len(stored[name].columns))
+            for name in GOLD_TABLES]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_columns int")
 
 

@@ -166,3 +166,17 @@ def test_hourly_stream_counts_redelivered_lines_once(spark, odd):
     batch = lines.distinct().groupBy(F.date_trunc("hour", "ModifiedDate").cast("timestamp_ntz").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.coalesce(F.sum("LineTotal"), F.lit(0)).cast("decimal(38,6)").alias("revenue"))
     assert _rows(got) == _rows(batch.select(*got.columns))
+
+
+def test_line_stream_rejects_a_file_with_another_schema(spark, odd):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = new_work_dir(spark, "t-stream-bad")
+    lines = spark.read.parquet(f"{odd}/order_detail.parquet")
+    lines.limit(10).withColumn("SalesOrderID", F.col("SalesOrderID").cast("string")).write.parquet(
+        os.path.join(landing, "bad"))
+    with pytest.raises(Exception):
+        jobs.ingest_order_lines(spark, os.path.join(landing, "bad"), f"{root}/bronze", f"{root}/ckpt")
+    missing = tempfile.mkdtemp(prefix="landing-")
+    lines.limit(10).drop("SalesOrderDetailID").write.parquet(os.path.join(missing, "m"))
+    with pytest.raises(Exception):
+        jobs.ingest_order_lines(spark, os.path.join(missing, "m"), f"{root}/bronze2", f"{root}/ckpt2")
