@@ -66,3 +66,43 @@ def role_playing_join(fact: DataFrame, key_map: DataFrame, map_id: str, map_key:
 def concat_key(cols: list[str], null_as_empty: tuple[str, ...] = ()) -> Column:
     """Attributes glued with no separator; NULL if any non-coalesced part is NULL."""
     return F.concat(*[F.coalesce(F.col(c), F.lit("")) if c in null_as_empty else F.col(c) for c in cols])
+
+
+def hot_keys(df: DataFrame, column: str, support: float = 0.01) -> list:
+    """Values of ``column`` holding at least ``support`` of the rows (at most ``1 / support`` of them).
+
+    Found with a bounded-memory sketch over a scan of that one column; sketch
+    a base table rather than a join result, so the join is not run twice.
+    """
+    from starlayer.operators.sketches import heavy_hitters
+
+    return [r["value"] for r in heavy_hitters(df.select(column), column, support).collect()]
+
+
+def hot_key_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
+                 hot: list | None = None, support: float = 0.01,
+                 max_hot_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Equi-join that keeps a hot key out of a single shuffle partition.
+
+    ``hot`` lists the keys that hold a large share of the left rows (found
+    with ``hot_keys`` when not given). Left rows with a hot key join a
+    broadcast of the right rows for those keys only - checked to fit - and
+    need no shuffle; all other left rows (NULL keys included) take the
+    ordinary shuffle join. ``how`` is ``inner`` or ``left``. If the right
+    rows of the hot keys do not fit, this is a plain join and adaptive
+    execution's skew split applies.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("hot_key_join supports inner and left joins")
+    hot = hot_keys(left, left_key, support) if hot is None else hot
+    cond = F.col(left_key) == F.col(right_key)
+    if not hot:
+        return left.join(right, cond, how)
+    hot_right = right.where(F.col(right_key).isin(hot))
+    if not fits(hot_right, max_hot_rows):
+        return left.join(right, cond, how)
+    is_hot = F.col(left_key).isin(hot)
+    hot_part = left.where(is_hot).join(F.broadcast(hot_right), cond, how)
+    cold_part = left.where(~is_hot | F.col(left_key).isNull()).join(right.where(~F.col(right_key).isin(hot)),
+                                                                     cond, how)
+    return hot_part.unionByName(cold_part)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlayer.functions.columns import norm_email, ntz_literal, strip_white
-from starlayer.operators.joins import small_side
+from starlayer.operators.joins import hot_key_join, hot_keys, small_side
 from starlayer.operators.latest import distinct_lines, latest_orders
 from starlayer.plans.sales_source import SOURCE_FILES, Extracts, read
 from starlayer.sources.storage import new_work_dir
@@ -203,10 +203,8 @@ def header_violations(order_header: DataFrame, customer_account: DataFrame, addr
     """Violations per header rule: rows (repeats counted) and distinct orders; all rules listed."""
     customers = customer_account.select(F.col("CustomerID").alias("_cid")).distinct()
     addresses = address.select(F.col("AddressID").alias("_aid")).distinct()
-    h = (
-        order_header.join(customers, F.col("CustomerID") == F.col("_cid"), "left")
-        .join(addresses, F.col("BillToAddressID") == F.col("_aid"), "left")
-    )
+    h = hot_key_join(order_header, customers, "CustomerID", "_cid", "left")
+    h = hot_key_join(h, addresses, "BillToAddressID", "_aid", "left", hot=hot_keys(order_header, "BillToAddressID"))
     flags = {
         "due_before_order": F.col("DueDate") < F.col("OrderDate"),
         "ship_before_order": F.col("ShipDate") < F.col("OrderDate"),

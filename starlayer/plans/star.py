@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.columns import link_key
 from starlayer.operators.calendar import CALENDAR_START, day_count, dim_date
 from starlayer.operators.dimensions import distinct_members, pivot_attributes
-from starlayer.operators.joins import concat_key, small_side
+from starlayer.operators.joins import concat_key, hot_key_join, hot_keys, small_side
 from starlayer.operators.keys import surrogate_key
 from starlayer.operators.latest import latest_customers, latest_orders
 from starlayer.operators.lookups import lookup_composite_key, lookup_date_key
@@ -149,11 +149,14 @@ def build_fact_orden(silver: dict[str, DataFrame], dim_customer: DataFrame, dim_
     )
     bill = addr_keys.select(F.col("_aid").alias("_bid"), F.col("Pk_Address").alias("Fk_Bill_Address"))
     ship = addr_keys.select(F.col("_aid").alias("_sid"), F.col("Pk_Address").alias("Fk_ship_Address"))
-    fact = (
-        header.join(customer_keys, F.col("Customer_ID") == F.col("_cid"), "inner")
-        .join(bill, F.col("Bill_To_Address_ID") == F.col("_bid"), "inner")
-        .join(ship, F.col("Ship_To_Address_ID") == F.col("_sid"), "inner")
-    )
+    # A reseller can hold a large share of all orders: its orders meet a broadcast of its own keys.
+    # Its billing and shipping addresses are just as hot, so every role joins the same way.
+    # The hot keys are sketched on the header scan, so no join runs twice.
+    fact = hot_key_join(header, customer_keys, "Customer_ID", "_cid", "inner")
+    fact = hot_key_join(fact, bill, "Bill_To_Address_ID", "_bid", "inner",
+                        hot=hot_keys(header, "Bill_To_Address_ID"))
+    fact = hot_key_join(fact, ship, "Ship_To_Address_ID", "_sid", "inner",
+                        hot=hot_keys(header, "Ship_To_Address_ID"))
     broadcast = calendar_days is not None and calendar_days <= 100_000
     fact = lookup_date_key(fact, dim_tiempo, {"Ship_Date": "Fk_Ship_Date", "Order_Date": "Fk_Order_Date",
                                               "Due_Date": "Fk_Due_Date"}, broadcast=broadcast)

@@ -196,3 +196,16 @@ def test_tree_paths_and_cycles(spark):
     looped = spark.createDataFrame([(1, None, "A"), (2, 3, "B"), (3, 2, "C")], "id bigint, parent bigint, name string")
     with pytest.raises(CycleError):
         tree_paths(looped, "id", "parent", "name")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_key_join_equals_a_plain_join(spark, how):
+    from starlayer.operators.joins import hot_key_join
+
+    # Key 7 holds a third of the left rows; NULL keys and keys without a match are present too.
+    left = spark.createDataFrame([(i, 7 if i % 3 == 0 else (None if i % 11 == 0 else i % 50)) for i in range(3000)],
+                                 "id bigint, k bigint")
+    right = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (2, "d"), (99, "e")], "rk bigint, v string")
+    got = hot_key_join(left, right, "k", "rk", how)
+    want = left.join(right, F.col("k") == F.col("rk"), how)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
