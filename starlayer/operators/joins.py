@@ -80,17 +80,17 @@ def hot_keys(df: DataFrame, column: str, support: float = 0.01) -> list:
 
 
 def hot_key_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
-                 hot: list | None = None, support: float = 0.01,
-                 max_hot_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Equi-join that keeps a hot key out of a single shuffle partition.
+                 hot: list | None = None, salt_by: list[str] | None = None, salt_buckets: int = 32,
+                 support: float = 0.01) -> DataFrame:
+    """Equi-join that spreads each hot key over ``salt_buckets`` shuffle partitions.
 
     ``hot`` lists the keys that hold a large share of the left rows (found
-    with ``hot_keys`` when not given). Left rows with a hot key join a
-    broadcast of the right rows for those keys only - checked to fit - and
-    need no shuffle; all other left rows (NULL keys included) take the
-    ordinary shuffle join. ``how`` is ``inner`` or ``left``. If the right
-    rows of the hot keys do not fit, this is a plain join and adaptive
-    execution's skew split applies.
+    with ``hot_keys`` when not given). Left rows with a hot key get a salt
+    from a hash of ``salt_by`` (all left columns by default), so the salt is
+    the same on every recomputation; right rows of hot keys are replicated
+    once per salt value, other rows keep salt 0. It is one join on
+    (key, salt): no union, no duplicated upstream plan, and only the few
+    right rows of hot keys are copied. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("hot_key_join supports inner and left joins")
@@ -98,11 +98,12 @@ def hot_key_join(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     cond = F.col(left_key) == F.col(right_key)
     if not hot:
         return left.join(right, cond, how)
-    hot_right = right.where(F.col(right_key).isin(hot))
-    if not fits(hot_right, max_hot_rows):
-        return left.join(right, cond, how)
-    is_hot = F.col(left_key).isin(hot)
-    hot_part = left.where(is_hot).join(F.broadcast(hot_right), cond, how)
-    cold_part = left.where(~is_hot | F.col(left_key).isNull()).join(right.where(~F.col(right_key).isin(hot)),
-                                                                     cond, how)
-    return hot_part.unionByName(cold_part)
+    salt_cols = [F.col(c) for c in (salt_by or left.columns)]
+    left_salted = left.withColumn(
+        "_salt", F.when(F.col(left_key).isin(hot), F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
+        .otherwise(F.lit(0)).cast("int"))
+    right_salted = right.withColumn(
+        "_rsalt", F.explode(F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                            .otherwise(F.array(F.lit(0)))))
+    joined = left_salted.join(right_salted, cond & (F.col("_salt") == F.col("_rsalt")), how)
+    return joined.drop("_salt", "_rsalt")

@@ -203,8 +203,10 @@ def header_violations(order_header: DataFrame, customer_account: DataFrame, addr
     """Violations per header rule: rows (repeats counted) and distinct orders; all rules listed."""
     customers = customer_account.select(F.col("CustomerID").alias("_cid")).distinct()
     addresses = address.select(F.col("AddressID").alias("_aid")).distinct()
-    h = hot_key_join(order_header, customers, "CustomerID", "_cid", "left")
-    h = hot_key_join(h, addresses, "BillToAddressID", "_aid", "left", hot=hot_keys(order_header, "BillToAddressID"))
+    salt = ["SalesOrderID", "RevisionNumber", "ModifiedDate"]
+    h = hot_key_join(order_header, customers, "CustomerID", "_cid", "left", salt_by=salt)
+    h = hot_key_join(h, addresses, "BillToAddressID", "_aid", "left", hot=hot_keys(order_header, "BillToAddressID"),
+                     salt_by=salt)
     flags = {
         "due_before_order": F.col("DueDate") < F.col("OrderDate"),
         "ship_before_order": F.col("ShipDate") < F.col("OrderDate"),

@@ -198,6 +198,10 @@ def test_tree_paths_and_cycles(spark):
         tree_paths(looped, "id", "parent", "name")
 
 
+def want_columns(left, right):
+    return left.columns + right.columns
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_hot_key_join_equals_a_plain_join(spark, how):
     from starlayer.operators.joins import hot_key_join
@@ -206,6 +210,7 @@ def test_hot_key_join_equals_a_plain_join(spark, how):
     left = spark.createDataFrame([(i, 7 if i % 3 == 0 else (None if i % 11 == 0 else i % 50)) for i in range(3000)],
                                  "id bigint, k bigint")
     right = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (2, "d"), (99, "e")], "rk bigint, v string")
-    got = hot_key_join(left, right, "k", "rk", how)
+    got = hot_key_join(left, right, "k", "rk", how, salt_buckets=5)
+    assert got.columns == want_columns(left, right)
     want = left.join(right, F.col("k") == F.col("rk"), how)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
