@@ -47,7 +47,7 @@ def test_approx_quantiles_have_bounded_rank_error(spark, sf001):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (cat, q)
 
 
-def test_frequent_products_contract(spark, sf001):
+def test_frequent_products_bounds(spark, sf001):
     got = {r["ProductID"]: r["est_lines"] for r in products.approx_frequent_products(spark, sf001).collect()}
     counts = _duck_df(sf001, "SELECT ProductID, count(*) AS c FROM order_detail GROUP BY 1")
     n = counts["c"].sum()
