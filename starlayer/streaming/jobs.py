@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from starlayer.functions.columns import instant_to_ntz, ntz_to_instant
 from starlayer.plans.sales_source import ORDER_DETAIL_SCHEMA
-from starlayer.sources.storage import new_work_dir
+from starlayer.sources.storage import _hadoop_path, new_work_dir, path_exists
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
@@ -37,6 +37,23 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
+def extract_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of one extract, stored either as a single ``<name>.parquet`` file or as a folder."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    fs, hpath = _hadoop_path(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return file_stream(spark, path, schema, None, max_files_per_trigger)
+    return file_stream(spark, source_dir, schema, f"{name}.parquet", max_files_per_trigger)
+
+
+def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table a stream wrote, or an empty table of ``schema`` if nothing has landed yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if isinstance(schema, str) else spark.read.parquet(path)
+
+
 def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fail the stream on rows where a required column is NULL.
 
@@ -59,16 +76,18 @@ def run_available(writer, checkpoint: str, path: str | None = None):
 
 
 def ingest_order_lines(spark: SparkSession, folder: str, bronze: str, checkpoint: str, pattern: str | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, lines: DataFrame | None = None) -> None:
     """Append order lines from landed files to bronze, partitioned by ingest day.
 
     The declared nine-column schema is enforced; every input row lands once
     per occurrence (extract repeats stay repeated), however often the job
     is stopped and restarted on the same checkpoint.
     """
-    lines = require_columns(file_stream(spark, folder, ORDER_DETAIL_SCHEMA, pattern, max_files_per_trigger),
-                            ["SalesOrderID", "SalesOrderDetailID", "ModifiedDate"])
-    out = lines.withColumn("ingest_date", F.to_date("ModifiedDate"))
+    if lines is None:
+        lines = file_stream(spark, folder, ORDER_DETAIL_SCHEMA, pattern, max_files_per_trigger)
+    lines = require_columns(lines, ["SalesOrderID", "SalesOrderDetailID", "ModifiedDate"])
+    # One writer per day: without this every task writes a small file into every day folder.
+    out = lines.withColumn("ingest_date", F.to_date("ModifiedDate")).repartition("ingest_date")
     run_available(out.writeStream.format("parquet").partitionBy("ingest_date").outputMode("append"),
                   checkpoint, bronze)
 
@@ -76,8 +95,9 @@ def ingest_order_lines(spark: SparkSession, folder: str, bronze: str, checkpoint
 def stream_order_lines_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the order line extract into a new bronze table and read the table back."""
     root = new_work_dir(spark, "stream-lines")
-    ingest_order_lines(spark, source_dir, f"{root}/bronze", f"{root}/checkpoint", pattern="order_detail.parquet")
-    return spark.read.parquet(f"{root}/bronze")
+    lines = extract_stream(spark, source_dir, "order_detail", ORDER_DETAIL_SCHEMA)
+    ingest_order_lines(spark, source_dir, f"{root}/bronze", f"{root}/checkpoint", lines=lines)
+    return read_output(spark, f"{root}/bronze", BRONZE_LINES_SCHEMA)
 
 
 def _overwrite_each_batch(path: str):
@@ -103,11 +123,11 @@ def stream_hourly_line_revenue(spark: SparkSession, source_dir: str) -> DataFram
     span) is rewritten after each batch.
     """
     root = new_work_dir(spark, "stream-hourly")
-    lines = file_stream(spark, source_dir, ORDER_DETAIL_SCHEMA, "order_detail.parquet")
+    lines = extract_stream(spark, source_dir, "order_detail", ORDER_DETAIL_SCHEMA)
     out = f"{root}/hourly"
     run_available(hourly_line_revenue(lines).writeStream.outputMode("complete").foreachBatch(
         _overwrite_each_batch(out)), f"{root}/checkpoint")
-    return spark.read.parquet(out)
+    return read_output(spark, out, HOURLY_SCHEMA)
 
 
 def stream_line_watermark_drop(spark: SparkSession, source_dir: str, delay: str = "6 hours",
@@ -119,7 +139,7 @@ def stream_line_watermark_drop(spark: SparkSession, source_dir: str, delay: str
     the run ends.
     """
     root = new_work_dir(spark, "stream-watermark")
-    lines = file_stream(spark, source_dir, ORDER_DETAIL_SCHEMA, "order_detail.parquet", max_files_per_trigger)
+    lines = extract_stream(spark, source_dir, "order_detail", ORDER_DETAIL_SCHEMA, max_files_per_trigger)
     timed = lines.withColumn("_event", ntz_to_instant("ModifiedDate")).withWatermark("_event", delay)
     agg = timed.groupBy(F.window("_event", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -127,7 +147,14 @@ def stream_line_watermark_drop(spark: SparkSession, source_dir: str, delay: str
     ).select(instant_to_ntz(F.col("window.start")).alias("window_start"), "n_lines", "revenue")
     out = f"{root}/hourly"
     run_available(agg.writeStream.format("parquet").outputMode("append"), f"{root}/checkpoint", out)
-    return spark.read.schema("window_start timestamp_ntz, n_lines bigint, revenue decimal(38,6)").parquet(out)
+    return read_output(spark, out, HOURLY_SCHEMA)
+
+
+HOURLY_SCHEMA = "window_start timestamp_ntz, n_lines bigint, revenue decimal(38,6)"
+DEDUP_SCHEMA = ("SalesOrderID bigint, RevisionNumber smallint, Status smallint, ShipDate timestamp_ntz, "
+                "TotalDue decimal(19,4), ModifiedDate timestamp_ntz")
+SESSION_SCHEMA = "CustomerID bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_orders bigint"
+BRONZE_LINES_SCHEMA = T.StructType(ORDER_DETAIL_SCHEMA.fields + [T.StructField("ingest_date", T.DateType())])
 
 
 def order_header_schema(spark: SparkSession, source_dir: str) -> T.StructType:
@@ -138,12 +165,12 @@ def order_header_schema(spark: SparkSession, source_dir: str) -> T.StructType:
 def stream_order_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop re-delivered order header rows, keeping each (order, revision) once, into silver."""
     root = new_work_dir(spark, "stream-dedup")
-    headers = file_stream(spark, source_dir, order_header_schema(spark, source_dir), "order_header.parquet")
+    headers = extract_stream(spark, source_dir, "order_header", order_header_schema(spark, source_dir))
     unique = headers.dropDuplicates(["SalesOrderID", "RevisionNumber"]).select(
         "SalesOrderID", "RevisionNumber", "Status", "ShipDate", "TotalDue", "ModifiedDate")
     run_available(unique.writeStream.format("parquet").outputMode("append"), f"{root}/checkpoint",
                   f"{root}/silver")
-    return spark.read.parquet(f"{root}/silver")
+    return read_output(spark, f"{root}/silver", DEDUP_SCHEMA)
 
 
 def order_sessions(orders: DataFrame, gap_days: int = 30) -> DataFrame:
@@ -165,11 +192,11 @@ def order_sessions(orders: DataFrame, gap_days: int = 30) -> DataFrame:
 def stream_customer_order_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buying sessions per customer from a stream of order headers (30-day gap)."""
     root = new_work_dir(spark, "stream-sessions")
-    headers = file_stream(spark, source_dir, order_header_schema(spark, source_dir), "order_header.parquet")
+    headers = extract_stream(spark, source_dir, "order_header", order_header_schema(spark, source_dir))
     out = f"{root}/sessions"
     run_available(order_sessions(headers).writeStream.outputMode("complete").foreachBatch(
         _overwrite_each_batch(out)), f"{root}/checkpoint")
-    return spark.read.parquet(out)
+    return read_output(spark, out, SESSION_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
