@@ -68,15 +68,20 @@ def concat_key(cols: list[str], null_as_empty: tuple[str, ...] = ()) -> Column:
     return F.concat(*[F.coalesce(F.col(c), F.lit("")) if c in null_as_empty else F.col(c) for c in cols])
 
 
-def hot_keys(df: DataFrame, column: str, support: float = 0.01) -> list:
-    """Values of ``column`` holding at least ``support`` of the rows (at most ``1 / support`` of them).
-
-    Found with a bounded-memory sketch over a scan of that one column; sketch
-    a base table rather than a join result, so the join is not run twice.
+def hot_keys(df: DataFrame, columns: list[str] | str, support: float = 0.01) -> dict[str, list] | list:
+    """Values holding at least ``support`` of the rows, per column, in one JVM-side pass.
+
+    Uses ``DataFrame.stat.freqItems`` (bounded counters, at most ``1 / support``
+    values per column); it may return a few values that are not quite that
+    frequent, which only means a few extra keys get salted. Sketch a base
+    table rather than a join result, so the join is not run twice. A single
+    column name returns a list, several return a dict of lists.
     """
-    from starlayer.operators.sketches import heavy_hitters
-
-    return [r["value"] for r in heavy_hitters(df.select(column), column, support).collect()]
+    single = isinstance(columns, str)
+    cols = [columns] if single else list(columns)
+    row = df.select(*cols).stat.freqItems(cols, support).first()
+    found = {c: [v for v in row[f"{c}_freqItems"] if v is not None] for c in cols}
+    return found[cols[0]] if single else found
 
 
 def hot_key_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",

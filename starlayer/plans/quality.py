@@ -204,9 +204,9 @@ def header_violations(order_header: DataFrame, customer_account: DataFrame, addr
     customers = customer_account.select(F.col("CustomerID").alias("_cid")).distinct()
     addresses = address.select(F.col("AddressID").alias("_aid")).distinct()
     salt = ["SalesOrderID", "RevisionNumber", "ModifiedDate"]
-    h = hot_key_join(order_header, customers, "CustomerID", "_cid", "left", salt_by=salt)
-    h = hot_key_join(h, addresses, "BillToAddressID", "_aid", "left", hot=hot_keys(order_header, "BillToAddressID"),
-                     salt_by=salt)
+    hot = hot_keys(order_header, ["CustomerID", "BillToAddressID"])
+    h = hot_key_join(order_header, customers, "CustomerID", "_cid", "left", hot=hot["CustomerID"], salt_by=salt)
+    h = hot_key_join(h, addresses, "BillToAddressID", "_aid", "left", hot=hot["BillToAddressID"], salt_by=salt)
     flags = {
         "due_before_order": F.col("DueDate") < F.col("OrderDate"),
         "ship_before_order": F.col("ShipDate") < F.col("OrderDate"),

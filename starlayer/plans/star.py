@@ -153,11 +153,12 @@ def build_fact_orden(silver: dict[str, DataFrame], dim_customer: DataFrame, dim_
     # Its billing and shipping addresses are just as hot, so every role joins the same way.
     # Hot keys are sketched on the header scan, so no join runs twice; rows are salted by order.
     salt = ["Sales_Order_ID", "Revision_Number", "Modified_Date_SalesOrderHeader"]
-    fact = hot_key_join(header, customer_keys, "Customer_ID", "_cid", "inner", salt_by=salt)
-    fact = hot_key_join(fact, bill, "Bill_To_Address_ID", "_bid", "inner",
-                        hot=hot_keys(header, "Bill_To_Address_ID"), salt_by=salt)
-    fact = hot_key_join(fact, ship, "Ship_To_Address_ID", "_sid", "inner",
-                        hot=hot_keys(header, "Ship_To_Address_ID"), salt_by=salt)
+    hot = hot_keys(header, ["Customer_ID", "Bill_To_Address_ID", "Ship_To_Address_ID"])
+    fact = hot_key_join(header, customer_keys, "Customer_ID", "_cid", "inner", hot=hot["Customer_ID"], salt_by=salt)
+    fact = hot_key_join(fact, bill, "Bill_To_Address_ID", "_bid", "inner", hot=hot["Bill_To_Address_ID"],
+                        salt_by=salt)
+    fact = hot_key_join(fact, ship, "Ship_To_Address_ID", "_sid", "inner", hot=hot["Ship_To_Address_ID"],
+                        salt_by=salt)
     broadcast = calendar_days is not None and calendar_days <= 100_000
     fact = lookup_date_key(fact, dim_tiempo, {"Ship_Date": "Fk_Ship_Date", "Order_Date": "Fk_Order_Date",
                                               "Due_Date": "Fk_Due_Date"}, broadcast=broadcast)
