@@ -45,6 +45,7 @@ def qualify_name(split_name: str, table: str) -> str:
 
 
 def standard_name(name: str, table: str) -> str:
+    """The silver name of a column: word-split, then qualified by ``table`` when shared."""
     return qualify_name(split_words(name), table)
 
 
@@ -72,10 +73,12 @@ def normalize_dates(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def split_column_names(df: DataFrame) -> DataFrame:
+    """Rename every column to its word-split form."""
     return df.toDF(*[split_words(c) for c in df.columns])
 
 
 def qualify_column_names(df: DataFrame, table: str) -> DataFrame:
+    """Append ``_<table>`` to the (already split) column names that several tables share."""
     return df.toDF(*[qualify_name(c, table) for c in df.columns])
 
 

@@ -289,6 +289,7 @@ def digest_sql(columns: list[str]) -> str:
 
 
 def dense_key_sql(name: str, columns: list[str]) -> str:
+    """DuckDB text of the dense key ``operators.keys.surrogate_key`` assigns over ``columns``."""
     order = ", ".join(f"{c} NULLS FIRST" for c in columns)
     return f"CAST(row_number() OVER (ORDER BY {digest_sql(columns)}, {order}) - 1 AS BIGINT) AS {name}"
 
@@ -340,6 +341,7 @@ SELECT {dense_key_sql("Pk_Address", ADDRESS_ATTRIBUTES)}, * FROM members
 
 
 def dim_tiempo_sql(start: str = CALENDAR_START, end: str = "2026-12-31") -> str:
+    """DuckDB text of the calendar between two fixed days."""
     months = ", ".join(f"'{m}'" for m in ("Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto",
                                           "Septiembre", "Octubre", "Noviembre", "Diciembre"))
     days = ", ".join(f"'{d}'" for d in ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo"))

@@ -1,9 +1,10 @@
 """Warehouse jobs: ingest to bronze, standardize to silver, build and serve gold.
 
-Each job is a plain function over a source and layer roots; the ``run_*``
-style wrappers at the end take a folder of sales extracts and write into a
-fresh folder under the session's checkpoint root, returning the manifest or
-the stored rows so a caller can inspect what was written.
+``standardize_layer_tables``, ``bronze_tables`` and ``refresh`` are plain
+functions over a source and layer roots. The functions after them take a
+folder of sales extracts, write into a fresh folder under the session's
+checkpoint root, and return the manifest or the stored rows so a caller can
+inspect what was written.
 """
 
 from __future__ import annotations
@@ -68,6 +69,7 @@ def bronze_tables(spark: SparkSession, bronze_root: str, schema: str = SCHEMA) -
 
 
 def stored_silver(spark: SparkSession, silver_root: str, schema: str = SCHEMA) -> dict[str, DataFrame]:
+    """Every table folder of a silver schema, by source name."""
     return bronze_tables(spark, silver_root, schema)
 
 

@@ -74,6 +74,7 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path`` (any URI Spark can read)."""
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 

@@ -244,6 +244,7 @@ def temp_view(df: DataFrame, name: str) -> str:
 
 
 def drop_temp_view(spark: SparkSession, name: str) -> bool:
+    """Drop a session view; DataFrames already built on it keep working."""
     return spark.catalog.dropTempView(name)
 
 
