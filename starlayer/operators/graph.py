@@ -43,13 +43,13 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
         key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("_kl"))
         node_label = links.join(key_label, "key").groupBy("id").agg(F.min("_kl").alias("_nl"))
         stepped = labels.join(node_label, "id", "left").select(
-            "id", F.least("label", F.coalesce("_nl", "label")).alias("label"))
+            "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_nl", "label")).alias("label"))
         parent = stepped.select(F.col("id").alias("_pid"), F.col("label").alias("_pl"))
+        # The previous label rides along, so the change check reads the checkpoint, not a join.
         jumped = stepped.join(parent, F.col("label") == F.col("_pid"), "left").select(
-            "id", F.least("label", F.coalesce("_pl", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
+            "id", "_old", F.least("label", F.coalesce("_pl", "label")).alias("label")).checkpoint()
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise NoConvergence(f"components did not converge in {max_rounds} rounds")
