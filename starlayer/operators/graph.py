@@ -7,7 +7,8 @@ bipartite: entity <-> key. Each round
 
 1. gives every key the smallest label among its entities (grouped ``min``,
    partially aggregated, so a key shared by a huge group is cheap),
-2. gives every entity the smallest label among its keys,
+2. gives every entity the smallest label among its keys (the join from keys
+   back to entities salts keys held by a large share of the entities),
 3. lets every entity jump to its label's label (pointer jumping),
 
 until no label changes. Labels are entity ids, so the fixed point labels
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.operators.joins import hot_key_join, hot_keys
 from starlayer.sources.storage import ensure_checkpoint_dir
 
 
@@ -39,9 +41,12 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     ensure_checkpoint_dir(spark)
     links = memberships.where(F.col("key").isNotNull()).select("id", "key").distinct().checkpoint()
     labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
+    # A key shared by a large share of the entities is salted in the key-to-entity join.
+    hot = hot_keys(links, "key")
     for _ in range(max_rounds):
-        key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("_kl"))
-        node_label = links.join(key_label, "key").groupBy("id").agg(F.min("_kl").alias("_nl"))
+        key_label = links.join(labels, "id").groupBy(F.col("key").alias("_k")).agg(F.min("label").alias("_kl"))
+        node_label = hot_key_join(links, key_label, "key", "_k", "inner", hot=hot, salt_by=["id"]).groupBy(
+            "id").agg(F.min("_kl").alias("_nl"))
         stepped = labels.join(node_label, "id", "left").select(
             "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_nl", "label")).alias("label"))
         parent = stepped.select(F.col("id").alias("_pid"), F.col("label").alias("_pl"))
