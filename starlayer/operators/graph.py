@@ -1,20 +1,15 @@
-"""Connected components over shared attribute values, as iterative Spark jobs.
-
-Entities (e.g. customer ids) are linked when they share a key value (a
-normalized e-mail, a phone number). Instead of materializing every pair of
-entities that share a value - quadratic in a popular value - the graph is kept
-bipartite: entity <-> key. Each round
-
-1. gives every key the smallest label among its entities (grouped ``min``,
-   partially aggregated, so a key shared by a huge group is cheap),
-2. gives every entity the smallest label among its keys (the join from keys
-   back to entities salts keys held by a large share of the entities),
-3. lets every entity jump to its label's label (pointer jumping),
-
-until no label changes. Labels are entity ids, so the fixed point labels
-each component with its smallest member. Each round's labels are
-checkpointed to the shared checkpoint directory, keeping lineage short and
-letting a lost executor recompute from the last round instead of the start.
+"""Connected components as iterative Spark jobs.
+
+Every node starts with itself as its label. In each round, the smaller label of
+the two ends of a link is offered to both ends and to the two nodes that their
+labels name; then each node takes the label of its label. Offers to the named
+nodes join whole groups at once, so a long chain needs only a logarithmic
+number of rounds. Links whose ends agree are done and leave the job. Labels
+only fall, so the loop ends by itself, with every component labelled by its
+smallest member.
+
+Each round is checkpointed to the shared checkpoint directory: lineage stays
+short, and a lost executor repeats one round instead of the whole job.
 """
 
 from __future__ import annotations
@@ -22,42 +17,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.operators.joins import hot_key_join, hot_keys
 from starlayer.sources.storage import ensure_checkpoint_dir
 
 
-class NoConvergence(RuntimeError):
-    """Label propagation did not reach a fixed point within the round limit."""
+def link_components(links: DataFrame) -> DataFrame:
+    """``id``, ``component`` (smallest reachable id) of every node named in ``links``.
+
+    The first two columns of ``links`` are the ends of a link, of one type; links with a NULL end are ignored.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    a, b = links.columns[:2]
+    open_links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
+    open_links = open_links.distinct().checkpoint()
+    labels = open_links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("label", F.col("id"))
+    while True:
+        ends = open_links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b").where("la != lb")
+        open_links = ends.select("a", "b", "la", "lb").checkpoint()
+        if open_links.isEmpty():
+            return labels.withColumnRenamed("label", "component")
+        offers = open_links.select(F.explode(F.array("a", "b", "la", "lb")).alias("id"),
+                                   F.least("la", "lb").alias("offer")).groupBy("id").agg(F.min("offer").alias("offer"))
+        lowered = labels.join(offers, "id", "left").select("id", F.least("label", "offer").alias("label"))
+        jump = lowered.toDF("label", "next")
+        labels = lowered.join(jump, "label").select("id", F.col("next").alias("label")).checkpoint()
+        open_links = open_links.select("a", "b")
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest member id) of every node.
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Component label (smallest member id) of every node, where nodes that share a key value are linked.
 
-    ``nodes``: one column ``id``; ``memberships``: columns ``id`` and ``key``
-    (a node may hold several keys; NULL keys link nothing). Returns ``id``,
-    ``component``.
+    ``nodes``: one column ``id``; ``memberships``: columns ``id`` and ``key`` (a node may hold several
+    keys; NULL keys link nothing). Returns ``id``, ``component``. Each node is linked with the smallest
+    node of each of its keys instead of with every other holder, so a popular key adds no pairs.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = memberships.where(F.col("key").isNotNull()).select("id", "key").distinct().checkpoint()
-    labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
-    # A key shared by a large share of the entities is salted in the key-to-entity join.
-    hot = hot_keys(links, "key")
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "id").groupBy(F.col("key").alias("_k")).agg(F.min("label").alias("_kl"))
-        node_label = hot_key_join(links, key_label, "key", "_k", "inner", hot=hot, salt_by=["id"]).groupBy(
-            "id").agg(F.min("_kl").alias("_nl"))
-        stepped = labels.join(node_label, "id", "left").select(
-            "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_nl", "label")).alias("label"))
-        parent = stepped.select(F.col("id").alias("_pid"), F.col("label").alias("_pl"))
-        # The previous label rides along, so the change check reads the checkpoint, not a join.
-        jumped = stepped.join(parent, F.col("label") == F.col("_pid"), "left").select(
-            "id", "_old", F.least("label", F.coalesce("_pl", "label")).alias("label")).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise NoConvergence(f"components did not converge in {max_rounds} rounds")
+    held = memberships.where(F.col("key").isNotNull()).select("id", "key").distinct()
+    firsts = held.groupBy("key").agg(F.min("id").alias("first"))
+    parts = link_components(held.join(firsts, "key").select("id", "first"))
+    return nodes.select("id").distinct().join(parts, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
