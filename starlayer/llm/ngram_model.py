@@ -60,15 +60,16 @@ class EliasFano:
         inside = keys >> np.uint64(self.low_bits) == high.astype(np.uint64)
         at, end = self.starts[high], np.minimum(self.starts[high + 1], len(self.low))
         low = keys & np.uint64((1 << self.low_bits) - 1)
+        last, at, end = end, np.where(inside, at, end), end.copy()
+        while len(open_ := np.flatnonzero(at < end)):  # halve each run until the successor is left
+            middle = (at[open_] + end[open_]) // 2
+            less = self.low[middle] < low[open_]
+            at[open_] = np.where(less, middle + 1, at[open_])
+            end[open_] = np.where(less, end[open_], middle)
+        hit = np.flatnonzero(at < last)
+        hit = hit[self.low[at[hit]] == low[hit]]
         found = np.full(len(keys), -1)
-        left = np.flatnonzero(inside & (at < end))
-        while len(left):
-            here = self.low[at[left]].astype(np.uint64)
-            hit = here == low[left]
-            found[left[hit]] = at[left[hit]]
-            left = left[here < low[left]]
-            at[left] += 1
-            left = left[at[left] < end[left]]
+        found[hit] = at[hit]
         return found
 
 
