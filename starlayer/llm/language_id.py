@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starlayer.operators.joins import small_side
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -113,7 +115,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> ByteNetw
     rows = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null and text != ''")
     counts = rows.groupBy(F.col("lang").alias("_lang")).count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
-    near = rows.join(counts, F.col("lang") == F.col("_lang")).withColumn("_draw", draw).where(
+    near = rows.join(small_side(counts), F.col("lang") == F.col("_lang")).withColumn("_draw", draw).where(
         F.col("_draw") * F.col("count") <= F.lit(float(1 << 30)) * (2 * per_language + 20))
     picked = near.withColumn("_n", F.row_number().over(Window.partitionBy("lang").orderBy("_draw"))).where(
         F.col("_n") <= per_language)

@@ -118,10 +118,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     size = groups.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))), F.count(F.lit(1))).first()
     longest, total = (size[0] or 1.0) * (1 + 1e-12), size[1]
     parts = max(1, -(-total // BLOCK_ROWS))
-    blocks = in_blocks(groups.withColumn("copies", F.lit(1).cast("long")).repartition(parts, "vec_id"), 2 * BLOCK_ROWS)
+    blocks = in_blocks(groups.withColumn("copies", F.lit(1).cast("long")).repartition(parts), 2 * BLOCK_ROWS)
     blocks = scratch.save(blocks.drop("counts"))
     asked = usable(queries).distinct().withColumn("copies", F.lit(1).cast("long"))
-    asked = in_blocks(asked.repartition("vec_id"), QUERY_ROWS).select(
+    asked = in_blocks(asked.repartition(parts), QUERY_ROWS).select(
         F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
     # The stated queries meet every block of candidates: each block of queries is sent to each of them.
     numbers = [r["block"] for r in blocks.select("block").collect()]

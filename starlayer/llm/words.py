@@ -34,10 +34,10 @@ def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blank = np.concatenate([[True], _BLANK[data], [True]])
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
-    return starts, mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return starts, mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
