@@ -9,6 +9,7 @@ Nodes never reached from a root sit on (or below) a cycle, which is an error.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ class CycleError(ValueError):
 
 
 def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, separator: str = " > ",
-               max_depth: int = 1000, checkpoint_every: int = 20) -> DataFrame:
+               checkpoint_every: int = 20) -> DataFrame:
     """Every node with ``root_id``, ``depth`` (0 for roots) and ``path`` of names from the root."""
     spark = nodes.sparkSession
     base = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"),
@@ -31,7 +32,7 @@ def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, se
     level = roots.select("_id", F.col("_id").alias("root_id"), F.lit(0).alias("depth"),
                          F.col("_name").alias("path"))
     levels = [level]
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):  # nodes on a cycle are never reached, so the levels end
         children = base.join(
             level.select(F.col("_id").alias("_pid"), "root_id", F.col("path").alias("_ppath")),
             F.col("_parent") == F.col("_pid"), "inner",
@@ -44,8 +45,6 @@ def tree_paths(nodes: DataFrame, id_col: str, parent_col: str, name_col: str, se
             break
         levels.append(children)
         level = children
-    else:
-        raise CycleError(f"hierarchy deeper than {max_depth} levels")
     placed = reduce(DataFrame.unionByName, levels)
     missing = base.join(placed.select(F.col("_id").alias("_placed")), F.col("_id") == F.col("_placed"),
                         "left_anti").limit(1).count()

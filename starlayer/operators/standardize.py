@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 from starlayer.functions.columns import day_text
 
-_CAPITAL_AFTER_NON_CAPITAL = re.compile(r"(?<![A-Z])([A-Z])")
-
 
 def is_date_column(name: str) -> bool:
     """The name test for date columns: contains ``Date`` or ``date``."""
@@ -34,7 +32,8 @@ def is_date_column(name: str) -> bool:
 
 def split_words(name: str) -> str:
     """``PascalCase`` to ``Pascal_Case``; case is kept and the rule is not idempotent."""
-    return _CAPITAL_AFTER_NON_CAPITAL.sub(r"_\1", name).lstrip("_")
+    starts = [c.isupper() and not before.isupper() for before, c in zip(" " + name, name)]
+    return "".join("_" + c if start else c for start, c in zip(starts, name)).lstrip("_")
 
 
 def qualify_name(split_name: str, table: str) -> str:

@@ -9,6 +9,9 @@ changes. Registration and views make folders queryable by name.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,15 +116,16 @@ def align_to_stored(df: DataFrame, stored: T.StructType | None, add_columns: boo
     return df.select(*cols)
 
 
-def _norm_path(p: str) -> str:
-    if p.startswith("file:"):
-        p = "/" + p[5:].lstrip("/")
-    return p.rstrip("/")
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, with its scheme and root, written the one way Hadoop writes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")
 
 
 def _reads_path(df: DataFrame, path: str) -> bool:
-    target = _norm_path(path) + "/"
-    return any(_norm_path(f).startswith(target) for f in df.inputFiles())
+    target = _qualified(df.sparkSession, path) + "/"
+    return any(re.sub("^file:/+", "file:/", unquote(f)).startswith(target) for f in df.inputFiles())
 
 
 def _detach_from(spark: SparkSession, df: DataFrame, path: str, fmt: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.columns import day_text, int_to_binary, link_key, ntz_to_instant, instant_to_ntz
 from starlayer.operators.calendar import dim_date
 from starlayer.operators.dimensions import pivot_attributes
-from starlayer.operators.graph import connected_components
+from starlayer.operators.graph import connected_components, link_components
 from starlayer.operators.hierarchy import CycleError, tree_paths
 from starlayer.operators.keys import surrogate_key
 from starlayer.operators.lookups import lookup_composite_key
@@ -186,6 +186,12 @@ def test_components_match_union_find(spark):
     assert got == _union_find(pairs, nodes)
 
 
+def test_long_chain_is_one_component(spark):
+    order = [1, *range(120, 1, -1)]
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a bigint, b bigint")
+    assert {r["component"] for r in link_components(links).collect()} == {1}
+
+
 def test_tree_paths_and_cycles(spark):
     cats = spark.createDataFrame(
         [(1, None, "Bikes"), (2, 1, "Road"), (3, 2, "Racing"), (4, 99, "Orphan"), (5, 4, "Child")],

@@ -180,3 +180,10 @@ def test_line_stream_rejects_a_file_with_another_schema(spark, odd):
     lines.limit(10).drop("SalesOrderDetailID").write.parquet(os.path.join(missing, "m"))
     with pytest.raises(Exception):
         jobs.ingest_order_lines(spark, os.path.join(missing, "m"), f"{root}/bronze2", f"{root}/ckpt2")
+
+
+def test_overwrite_keeps_rows_that_its_own_plan_reads(spark, tmp_path):
+    for path in (str(tmp_path / "plain table"), f"file:{tmp_path}/uri"):
+        spark.range(5).write.parquet(path)
+        overwrite_table(spark, spark.read.parquet(path).where("id > 1"), path)
+        assert spark.read.parquet(path).count() == 3
