@@ -17,8 +17,6 @@ narrow projection with no shuffle.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
