@@ -1,15 +1,15 @@
 """Connected components as iterative Spark jobs.
 
-Every node starts with itself as its label. In each round, the smaller label of
-the two ends of a link is offered to both ends and to the two nodes that their
-labels name; then each node takes the label of its label. Offers to the named
-nodes join whole groups at once, so a long chain needs only a logarithmic
-number of rounds. Links whose ends agree are done and leave the job. Labels
-only fall, so the loop ends by itself, with every component labelled by its
-smallest member.
-
-Each round is checkpointed to the shared checkpoint directory: lineage stays
-short, and a lost executor repeats one round instead of the whole job.
+Every node names a smaller node of its component, or itself if it is the root
+of a tree. In each round, a root with links takes the smallest node it is
+linked with, if that is smaller; each node then names what the node it named
+does, and each link moves on to the nodes that its ends name. Links within one
+tree are done and leave the job. Only roots change trees, so no connection is
+lost, and every component ends as one tree below its smallest member.
+
+Each step is written to the shared checkpoint folder: lineage stays short, and
+a lost executor repeats one step instead of the whole job. Names are looked up
+in a broadcast copy while a count proves them few, by shuffled joins beyond that.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.sources.storage import ensure_checkpoint_dir
+from starlayer.operators.joins import small_side
+from starlayer.sources.scratch import Scratch
 
 
 def link_components(links: DataFrame) -> DataFrame:
@@ -25,22 +26,28 @@ def link_components(links: DataFrame) -> DataFrame:
 
     The first two columns of ``links`` are the ends of a link, of one type; links with a NULL end are ignored.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    a, b = links.columns[:2]
-    open_links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
-    open_links = open_links.distinct().checkpoint()
-    labels = open_links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("label", F.col("id"))
+    scratch = Scratch(links.sparkSession, "components")
+    a, b = (F.col(c) for c in links.columns[:2])
+    ends = scratch.save(links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where(
+        a.isNotNull() & b.isNotNull()).distinct())
+    named = scratch.save(ends.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("label")).groupBy("id").agg(
+        F.min("label").alias("label")))
     while True:
-        ends = open_links.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b").where("la != lb")
-        open_links = ends.select("a", "b", "la", "lb").checkpoint()
-        if open_links.isEmpty():
-            return labels.withColumnRenamed("label", "component")
-        offers = open_links.select(F.explode(F.array("a", "b", "la", "lb")).alias("id"),
-                                   F.least("la", "lb").alias("offer")).groupBy("id").agg(F.min("offer").alias("offer"))
-        lowered = labels.join(offers, "id", "left").select("id", F.least("label", "offer").alias("label"))
-        jump = lowered.toDF("label", "next")
-        labels = lowered.join(jump, "label").select("id", F.col("next").alias("label")).checkpoint()
-        open_links = open_links.select("a", "b")
+        known = small_side(named)
+        labels = scratch.save(named.join(known.toDF("label", "next"), "label").select(
+            "id", F.col("next").alias("label"), (F.col("label") != F.col("next")).alias("moved")))
+        known = small_side(labels.select("id", "label"))
+        moved = ends.join(known.toDF("a", "la"), "a").join(known.toDF("b", "lb"), "b").where("la != lb")
+        open_links = scratch.save(moved.select(F.least("la", "lb").alias("a"), F.greatest("la", "lb").alias("b")).distinct())
+        scratch.drop(ends, named)
+        if open_links.isEmpty() and labels.where("moved").isEmpty():
+            return labels.select("id", F.col("label").alias("component"))
+        ends = open_links
+        offers = ends.select(F.col("b").alias("id"), F.lit(None).alias("label"), F.col("a").alias("offer"))
+        both = labels.select("id", "label", F.lit(None).alias("offer")).union(offers).groupBy("id").agg(
+            F.max("label").alias("label"), F.min("offer").alias("offer"))
+        named = scratch.save(both.select("id", F.when(F.col("id") == F.col("label"), F.least("label", "offer")).otherwise(
+            F.col("label")).alias("label")))
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -186,6 +186,15 @@ def test_components_match_union_find(spark):
     assert got == _union_find(pairs, nodes)
 
 
+@pytest.mark.parametrize("share", [0.5, 0.8])
+def test_random_links_match_union_find(spark, share):
+    rnd = random.Random(7)
+    links = [(rnd.randrange(300), rnd.randrange(300)) for _ in range(int(300 * share))]
+    pairs = [(end, i) for i, link in enumerate(links) for end in link]
+    got = {r["id"]: r["component"] for r in link_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    assert got == _union_find(pairs, {end for end, _ in pairs})
+
+
 def test_long_chain_is_one_component(spark):
     order = [1, *range(120, 1, -1)]
     links = spark.createDataFrame(list(zip(order, order[1:])), "a bigint, b bigint")
