@@ -7,7 +7,8 @@ uses that three times, and no step loses a link:
 1. Under plain hash order, a document stays only if enough tokens of its prefix occur in any other
    document. Most documents end here, with only a part of their tokens shuffled.
 2. For the rest, frequent tokens go last, and two further orders (by two hashes) give short
-   prefixes of rare tokens. Candidates must share a token in both prefixes and have near sizes.
+   prefixes of rare tokens. Candidates must share a token in both prefixes, early enough for the
+   common tokens that their sizes ask for.
 3. Candidates are verified on their whole sets.
 
 Documents with equal sets are one class from the start. Each class is first compared with the least
@@ -156,11 +157,14 @@ def jaccard_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
     held = rare.join(parts, rare["doc_id"] == parts["id"], "left").select(
         "doc_id", "n", "one", "two", F.coalesce("component", "doc_id").alias("part"))
     held = scratch.save(held)
+    # All common tokens of a similar pair lie at or after the first one, so that one leaves room for them in both sets.
+    common = F.ceil((F.col("na") + F.col("nb")) * percent / (100 + percent) - 1e-6)
+    room = (F.col("na") - F.col("ia") >= common) & (F.col("nb") - F.col("ib") >= common)
     pairs = None
     for order in ("one", "two"):
-        side = held.select(F.explode(order).alias("token"), "doc_id", "n", "part")
-        found = side.toDF("token", "a", "na", "pa").join(side.toDF("token", "b", "nb", "pb"), "token").where(
-            near & (F.col("a") < F.col("b")) & (F.col("pa") != F.col("pb"))).select("a", "b").distinct()
+        side = held.select(F.posexplode(order).alias("at", "token"), "doc_id", "n", "part")
+        found = side.toDF("ia", "token", "a", "na", "pa").join(side.toDF("ib", "token", "b", "nb", "pb"), "token").where(
+            near & room & (F.col("a") < F.col("b")) & (F.col("pa") != F.col("pb"))).select("a", "b").distinct()
         pairs = found if pairs is None else pairs.join(found, ["a", "b"])
     more = scratch.save(_verified(pairs, sets, percent))
     parts = link_components(copies.toDF("a", "b").union(links).union(more))
