@@ -37,7 +37,7 @@ PERCENT = 80
 EXTRA_SHARE = 0.05
 #: A token held by more than 1 in FREQUENT documents (and MIN_FREQUENT) goes last in the later orders;
 #: there are at most FREQUENT times the mean set size of them, whatever the corpus.
-FREQUENT = 2000
+FREQUENT = 5000
 MIN_FREQUENT = 20
 
 
