@@ -68,9 +68,24 @@ def concat_key(cols: list[str], null_as_empty: tuple[str, ...] = ()) -> Column:
     return F.concat(*[F.coalesce(F.col(c), F.lit("")) if c in null_as_empty else F.col(c) for c in cols])
 
 
-def hot_keys(df: DataFrame, columns: list[str] | str, support: float = 0.01) -> dict[str, list] | list:
+def catalog_join(left: DataFrame, catalog: DataFrame, key: str, how: str = "inner",
+                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a growing table to a catalog on a column that both have, whatever the catalog's size.
+
+    Up to ``max_rows`` rows the catalog is broadcast; beyond that hot keys (a best-selling product)
+    are spread over several tasks. ``how`` is ``inner`` or ``left``.
+    """
+    if fits(catalog, max_rows):
+        return left.join(F.broadcast(catalog), key, how)
+    return hot_key_join(left, catalog.withColumnRenamed(key, "_catalog_key"), key, "_catalog_key", how).drop("_catalog_key")
+
+
+def hot_keys(df: DataFrame, columns: list[str] | str, support: float | None = None) -> dict[str, list] | list:
     """Values holding at least ``support`` of the rows, per column, in one JVM-side pass.
 
+    ``support`` defaults to the share of one shuffle partition (between 0.01 % and 1 %), so that no
+    key left alone outweighs the partition it lands in.
+
     Uses ``DataFrame.stat.freqItems`` (bounded counters, at most ``1 / support``
     values per column); it may return a few values that are not quite that
     frequent, which only means a few extra keys get salted. Sketch a base
@@ -79,6 +94,8 @@ def hot_keys(df: DataFrame, columns: list[str] | str, support: float = 0.01) ->
     """
     single = isinstance(columns, str)
     cols = [columns] if single else list(columns)
+    if support is None:
+        support = min(0.01, max(0.0001, 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     row = df.select(*cols).stat.freqItems(cols, support).first()
     found = {c: [v for v in row[f"{c}_freqItems"] if v is not None] for c in cols}
     return found[cols[0]] if single else found
@@ -86,7 +103,7 @@ def hot_keys(df: DataFrame, columns: list[str] | str, support: float = 0.01) ->
 
 def hot_key_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
                  hot: list | None = None, salt_by: list[str] | None = None, salt_buckets: int = 32,
-                 support: float = 0.01) -> DataFrame:
+                 support: float | None = None) -> DataFrame:
     """Equi-join that spreads each hot key over ``salt_buckets`` shuffle partitions.
 
     ``hot`` lists the keys that hold a large share of the left rows (found

@@ -37,13 +37,15 @@ def stored_watermarks(spark: SparkSession, state_path: str) -> dict[str, dt.date
     """Per-table watermarks recorded by earlier runs (empty if none)."""
     if not path_exists(spark, state_path):
         return {}
-    return {r["table_name"]: r["watermark"] for r in spark.read.parquet(state_path).collect()}
+    stored = spark.read.schema(WATERMARK_SCHEMA).parquet(state_path)
+    return {r["table_name"]: r["watermark"] for r in stored.groupBy("table_name").agg(
+        F.max("watermark").alias("watermark")).collect()}
 
 
 def record_watermark(spark: SparkSession, state_path: str, table: str, watermark: dt.datetime) -> None:
-    """Store one table's watermark (one small folder per table, overwritten)."""
-    write_table(spark.createDataFrame([(table, watermark)], WATERMARK_SCHEMA).coalesce(1),
-                f"{state_path}/table={table}")
+    """Store one table's watermark in a file of its own; the greatest one counts, so a stop loses none."""
+    spark.createDataFrame([(table, watermark)], WATERMARK_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{state_path}/table={table}")
 
 
 def extract_since(df: DataFrame, since: dt.datetime, column: str = "ModifiedDate") -> DataFrame:

@@ -8,12 +8,13 @@ is never hot. Lines count each extract repeat once (``distinct_lines``).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlayer.operators.joins import small_side
+from starlayer.operators.joins import catalog_join, small_side
 from starlayer.operators.latest import distinct_lines, latest_orders
-from starlayer.operators.sketches import heavy_hitters
 from starlayer.operators.topk import top_k_per_group
 from starlayer.plans.common import month_text, product_categories, scalar
 from starlayer.plans.sales_source import Extracts
@@ -37,7 +38,7 @@ def revenue_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame
     lines = _lines_with_orders(t, ["ProductID", "OrderQty", "LineTotal"])
     cats = product_categories(t.product, t.product_category)
     return (
-        lines.join(cats, "ProductID", "left")
+        lines.transform(catalog_join, cats, "ProductID", "left")
         .groupBy("top_category", "subcategory", month_text("OrderDate").alias("month"))
         .agg(
             F.coalesce(F.sum("LineTotal"), F.lit(0)).cast("decimal(38,6)").alias("revenue"),
@@ -53,7 +54,7 @@ def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = _lines_with_orders(t, ["ProductID", "LineTotal"])
     cats = product_categories(t.product, t.product_category)
     yearly = (
-        lines.join(cats, "ProductID", "left")
+        lines.transform(catalog_join, cats, "ProductID", "left")
         .groupBy("subcategory", F.year("OrderDate").alias("year"))
         .agg(F.coalesce(F.sum("LineTotal"), F.lit(0)).cast("decimal(38,6)").alias("revenue"))
     )
@@ -75,7 +76,7 @@ def discount_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     discount = (gross * F.col("UnitPriceDiscount").cast("decimal(12,4)")).cast("decimal(38,8)")
     cats = product_categories(t.product, t.product_category)
     agg = (
-        lines.join(cats, "ProductID", "left")
+        lines.transform(catalog_join, cats, "ProductID", "left")
         .groupBy("subcategory")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
@@ -93,9 +94,9 @@ def unit_price_vs_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product, the range of prices charged against its list price."""
     t = Extracts(spark, source_dir)
     lines = distinct_lines(t.order_detail, ["ProductID", "UnitPrice"]).where(F.col("UnitPrice").isNotNull())
-    prices = small_side(t.product.select("ProductID", "ListPrice"))
+    prices = t.product.select("ProductID", "ListPrice")
     return (
-        lines.join(prices, "ProductID", "inner")
+        catalog_join(lines, prices, "ProductID")
         .groupBy("ProductID")
         .agg(
             F.max("ListPrice").alias("ListPrice"),
@@ -110,7 +111,7 @@ def sold_outside_sell_window(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines for products ordered outside their selling period, with the reason."""
     t = Extracts(spark, source_dir)
     lines = _lines_with_orders(t, ["ProductID"])
-    window = small_side(t.product.select("ProductID", "SellStartDate", "SellEndDate", "DiscontinuedDate"))
+    window = t.product.select("ProductID", "SellStartDate", "SellEndDate", "DiscontinuedDate")
     od = F.col("OrderDate")
     reason = (
         F.when(od < F.col("SellStartDate"), "before_start")
@@ -118,7 +119,7 @@ def sold_outside_sell_window(spark: SparkSession, source_dir: str) -> DataFrame:
         .when(F.col("DiscontinuedDate").isNotNull() & (od > F.col("DiscontinuedDate")), "discontinued")
     )
     return (
-        lines.join(window, "ProductID", "inner")
+        catalog_join(lines, window, "ProductID")
         .select("SalesOrderDetailID", "SalesOrderID", "ProductID", "OrderDate", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -173,7 +174,7 @@ def product_catalog_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     models = t.product_model.select(F.col("ProductModelID").alias("_mid"), F.col("Name").alias("model"))
     return (
         t.product.select("ProductID", "Name", "ProductNumber", "ListPrice", "ProductModelID")
-        .join(cats, "ProductID", "left")
+        .transform(catalog_join, cats, "ProductID", "left")
         .join(models, F.col("ProductModelID") == F.col("_mid"), "left")
         .select("ProductID", "Name", "ProductNumber", "ListPrice", "subcategory", "top_category", "model")
     )
@@ -211,7 +212,7 @@ def basket_pair_counts(spark: SparkSession, source_dir: str, min_orders: int = 2
     n_orders = scalar(baskets, F.count_distinct("SalesOrderID"))
     frequent = baskets.groupBy("ProductID").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") >= min_orders).select("ProductID")
-    reduced = baskets.join(frequent, "ProductID", "left_semi")
+    reduced = catalog_join(baskets, frequent, "ProductID")
     per_order = reduced.groupBy("SalesOrderID").agg(F.array_sort(F.collect_list("ProductID")).alias("items"))
     firsts = per_order.select("items", F.explode("items").alias("product_a"))
     pairs = firsts.select("product_a",
@@ -234,7 +235,7 @@ def approx_line_total_quantiles(spark: SparkSession, source_dir: str, accuracy:
     cats = product_categories(t.product, t.product_category)
     q = F.percentile_approx(F.col("LineTotal").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (
-        lines.join(cats, "ProductID", "left")
+        lines.transform(catalog_join, cats, "ProductID", "left")
         .groupBy("top_category").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("_q"))
         .select("top_category", "n_lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                 F.col("_q")[2].alias("p99"))
@@ -243,17 +244,17 @@ def approx_line_total_quantiles(spark: SparkSession, source_dir: str, accuracy:
 
 def approx_frequent_products(spark: SparkSession, source_dir: str, support: float = 0.01,
                              epsilon: float = 0.0025) -> DataFrame:
-    """Products on at least ``support`` of all order lines, found with a bounded-memory sketch.
+    """Products on at least ``support`` of all order lines, found in one pass with bounded memory.
 
-    Each task summarizes its lines in at most ``1 / epsilon`` counters
-    (Misra-Gries); summaries are summed per product. Every product with at
-    least ``support`` of the lines is returned, none below
-    ``support - epsilon``, and each count is at most ``epsilon`` of the
-    lines below the truth.
+    Spark's frequent-items sketch and the number of lines come from one aggregation. Every product
+    with at least ``support`` of the lines is returned, none below ``support - epsilon``.
     """
-    t = Extracts(spark, source_dir)
-    found = heavy_hitters(t.order_detail, "ProductID", support, epsilon)
-    return found.select(F.col("value").alias("ProductID"), F.col("est").alias("est_lines"))
+    least = support - epsilon / 2
+    lines = Extracts(spark, source_dir).order_detail
+    top = lines.agg(F.expr(f"approx_top_k(ProductID, {math.ceil(1 / least)}, 10000)").alias("items"),
+                    F.count(F.lit(1)).alias("n"))
+    return top.select("n", F.inline("items").alias("ProductID", "est_lines")).where(
+        F.col("ProductID").isNotNull() & (F.col("est_lines") >= least * F.col("n"))).select("ProductID", "est_lines")
 
 
 def write_lines_partitioned_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlayer.functions.columns import norm_email, ntz_literal, strip_white
-from starlayer.operators.joins import hot_key_join, hot_keys, small_side
+from starlayer.operators.joins import catalog_join, hot_key_join, hot_keys
 from starlayer.operators.latest import distinct_lines, latest_orders
 from starlayer.plans.sales_source import SOURCE_FILES, Extracts, read
 from starlayer.sources.storage import new_work_dir
@@ -168,10 +168,10 @@ def validate_lines(order_detail: DataFrame, order_header: DataFrame, product: Da
     """Distinct order lines with ``reason`` = first failed rule (NULL when the line passes)."""
     lines = order_detail.distinct()
     order_ids = order_header.select(F.col("SalesOrderID").alias("_oid")).distinct()
-    product_ids = small_side(product.select(F.col("ProductID").alias("_pid")).distinct())
+    product_ids = product.select("ProductID", F.col("ProductID").alias("_pid")).distinct()
     return (
         lines.join(order_ids, F.col("SalesOrderID") == F.col("_oid"), "left")
-        .join(product_ids, F.col("ProductID") == F.col("_pid"), "left")
+        .transform(catalog_join, product_ids, "ProductID", "left")
         .withColumn("reason", line_rule_reason("_oid", "_pid"))
         .drop("_oid", "_pid")
     )
@@ -189,7 +189,7 @@ def quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
         "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     path = new_work_dir(spark, "line-validation")
     write_table(checked, path, partition_by=["outcome"])
-    quarantined = spark.read.parquet(f"{path}/outcome=quarantine")
+    quarantined = spark.read.schema(checked.schema).parquet(path).where("outcome = 'quarantine'")
     return quarantined.select("SalesOrderDetailID", "SalesOrderID", "ProductID", "reason")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.columns import link_key
 from starlayer.operators.calendar import CALENDAR_START, day_count, dim_date
 from starlayer.operators.dimensions import distinct_members, pivot_attributes
-from starlayer.operators.joins import concat_key, hot_key_join, hot_keys, small_side
+from starlayer.operators.joins import catalog_join, concat_key, hot_key_join, hot_keys
 from starlayer.operators.keys import surrogate_key
 from starlayer.operators.latest import latest_customers, latest_orders
 from starlayer.operators.lookups import lookup_composite_key, lookup_date_key
@@ -154,14 +154,15 @@ def build_fact_orden(silver: dict[str, DataFrame], dim_customer: DataFrame, dim_
     # Hot keys are sketched on the header scan, so no join runs twice; rows are salted by order.
     salt = ["Sales_Order_ID", "Revision_Number", "Modified_Date_SalesOrderHeader"]
     hot = hot_keys(header, ["Customer_ID", "Bill_To_Address_ID", "Ship_To_Address_ID"])
-    fact = hot_key_join(header, customer_keys, "Customer_ID", "_cid", "inner", hot=hot["Customer_ID"], salt_by=salt)
-    fact = hot_key_join(fact, bill, "Bill_To_Address_ID", "_bid", "inner", hot=hot["Bill_To_Address_ID"],
+    fact = hot_key_join(header, bill, "Bill_To_Address_ID", "_bid", "inner", hot=hot["Bill_To_Address_ID"],
                         salt_by=salt)
     fact = hot_key_join(fact, ship, "Ship_To_Address_ID", "_sid", "inner", hot=hot["Ship_To_Address_ID"],
                         salt_by=salt)
     broadcast = calendar_days is not None and calendar_days <= 100_000
     fact = lookup_date_key(fact, dim_tiempo, {"Ship_Date": "Fk_Ship_Date", "Order_Date": "Fk_Order_Date",
                                               "Due_Date": "Fk_Due_Date"}, broadcast=broadcast)
+    # Customers with several addresses multiply rows, so they come last.
+    fact = hot_key_join(fact, customer_keys, "Customer_ID", "_cid", "inner", hot=hot["Customer_ID"], salt_by=salt)
     out = fact.select(
         link_key("Sales_Order_ID").alias("Key_Order_Detail"),
         "Revision_Number", "Status", "Online_Order_Flag", "Sales_Order_Number", "Account_Number",
@@ -177,20 +178,18 @@ def build_fact_order_detail(silver: dict[str, DataFrame], dim_product: DataFrame
                             broadcast_rows: int = 200_000) -> DataFrame:
     """Order line fact: link key to the order and the product member key.
 
-    The product-id-to-member map is catalog-sized; it is broadcast after a
-    size check, so a best-selling product never concentrates lines in one
+    The product-id-to-member map is catalog-sized and joined as such, so a best-selling product never concentrates lines in one
     task. Unknown products and products missing from the dimension keep
     their line with a NULL key; several matching members give several rows.
     """
     natural = ["Name_Product", "Product_Number"]
     id_map = (
-        silver["Product"].select(F.col("Product_ID").alias("_id"), concat_key(natural).alias("_nat"))
+        silver["Product"].select("Product_ID", concat_key(natural).alias("_nat"))
         .join(dim_product.select(concat_key(natural).alias("_nat"), F.col("Pk_Product").alias("Fk_Product")),
               "_nat", "inner")
-        .select("_id", "Fk_Product")
+        .select("Product_ID", "Fk_Product")
     )
-    id_map = small_side(id_map, broadcast_rows)
-    lines = silver["SalesOrderDetail"].join(id_map, F.col("Product_ID") == F.col("_id"), "left")
+    lines = catalog_join(silver["SalesOrderDetail"], id_map, "Product_ID", "left", broadcast_rows)
     return lines.select(
         link_key("Sales_Order_ID").alias("Key_order"),
         "Order_Qty", "Unit_Price", "Unit_Price_Discount", "Line_Total", "Fk_Product",
@@ -220,10 +219,11 @@ def build_fact_orden_one_per_order(order_header: DataFrame, customer_account: Da
     addr_map = lookup_composite_key(address.select("AddressID", *addr_src), addr_src, dim_address,
                                     ADDRESS_ATTRIBUTES, "Pk_Address", "_pk", match="columns",
                                     on_duplicate="min").select("AddressID", "_pk")
-    fact = orders.join(cust_map, F.col("CustomerID") == F.col("_cid"), "left")
+    hot = hot_keys(order_header, ["CustomerID", "BillToAddressID", "ShipToAddressID"])
+    fact = hot_key_join(orders, cust_map, "CustomerID", "_cid", "left", hot=hot["CustomerID"], salt_by=["SalesOrderID"])
     for id_col, out_col in (("BillToAddressID", "Fk_Bill_Address"), ("ShipToAddressID", "Fk_ship_Address")):
         m = addr_map.select(F.col("AddressID").alias(f"_{out_col}"), F.col("_pk").alias(out_col))
-        fact = fact.join(m, F.col(id_col) == F.col(f"_{out_col}"), "left").drop(f"_{out_col}")
+        fact = hot_key_join(fact, m, id_col, f"_{out_col}", "left", hot=hot[id_col], salt_by=["SalesOrderID"])
     fact = lookup_date_key(fact, dim_tiempo, {"ShipDate": "Fk_Ship_Date", "OrderDate": "Fk_Order_Date",
                                               "DueDate": "Fk_Due_Date"})
     return fact.select(

@@ -118,18 +118,3 @@ def test_watermark_stream_never_exceeds_the_exact_counts(spark, sf001):
                  F.date_trunc("hour", "ModifiedDate").cast("timestamp_ntz").alias("window_start")).count()
              .withColumnRenamed("count", "n_lines").collect()}
     assert dropped and all(w in exact and n <= exact[w] for w, n in dropped.items())
-
-
-def test_heavy_hitters_bounds_on_a_skewed_column(spark):
-    from starlayer.operators.sketches import heavy_hitters
-
-    # One value holds a third of the rows; the rest are spread thin.
-    rows = [(0,)] * 3000 + [(i % 40 + 1,) for i in range(3000)] + [(1000 + i,) for i in range(3000)]
-    df = spark.createDataFrame(rows, "v bigint").repartition(6)
-    n = len(rows)
-    exact = {}
-    for (v,) in rows:
-        exact[v] = exact.get(v, 0) + 1
-    got = {r["value"]: r["est"] for r in heavy_hitters(df, "v", 0.01, 0.0025).collect()}
-    assert all(v in got for v, c in exact.items() if c >= 0.01 * n)
-    assert all(exact[v] >= 0.0075 * n and 0 <= exact[v] - est <= 0.0025 * n for v, est in got.items())

@@ -14,6 +14,7 @@ from starlayer.operators.calendar import dim_date
 from starlayer.operators.dimensions import pivot_attributes
 from starlayer.operators.graph import connected_components, link_components
 from starlayer.operators.hierarchy import CycleError, tree_paths
+from starlayer.operators.joins import catalog_join
 from starlayer.operators.keys import surrogate_key
 from starlayer.operators.lookups import lookup_composite_key
 from starlayer.operators.standardize import column_mapping, split_words, standard_name
@@ -186,6 +187,16 @@ def test_components_match_union_find(spark):
     assert got == _union_find(pairs, nodes)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_catalog_join_gives_the_same_rows_without_a_broadcast(spark, how):
+    # One product holds half of all lines; product 6 is unknown to the catalog.
+    lines = spark.createDataFrame([(i, 1 if i % 2 else i % 8) for i in range(400)], "line bigint, product bigint")
+    catalog = spark.createDataFrame([(i, f"name {i}") for i in range(6)], "product bigint, name string")
+    small, large = (catalog_join(lines, catalog, "product", how, max_rows=n) for n in (100, 2))
+    rows = [sorted(tuple(r) for r in df.select("line", "product", "name").fillna("none").collect()) for df in (small, large)]
+    assert rows[0] == rows[1] and len(rows[0]) == (400 if how == "left" else 350)
+
+
 @pytest.mark.parametrize("share", [0.5, 0.8])
 def test_random_links_match_union_find(spark, share):
     rnd = random.Random(7)

@@ -72,3 +72,11 @@ def test_blocking_rule_fails_the_load(spark, odd):
         quality.validate_order_header(spark, odd, blocking={"unknown_customer": 0}).collect()
     ok = quality.validate_order_header(spark, odd, blocking={"unknown_customer": 10**9})
     assert ok.count() == len(quality.HEADER_RULES)
+
+
+def test_quarantine_is_empty_when_every_line_is_good(spark, sf0001, tmp_path):
+    header, product, lines = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("order_header", "product", "order_detail"))
+    good = quality.validate_lines(lines, header, product).where("reason is null").drop("reason").select(*lines.columns)
+    for name, table in (("order_header", header), ("product", product), ("order_detail", good)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert quality.quarantine_order_lines(spark, str(tmp_path)).count() == 0

@@ -187,3 +187,11 @@ def test_overwrite_keeps_rows_that_its_own_plan_reads(spark, tmp_path):
         spark.range(5).write.parquet(path)
         overwrite_table(spark, spark.read.parquet(path).where("id > 1"), path)
         assert spark.read.parquet(path).count() == 3
+
+
+def test_the_greatest_stored_watermark_counts(spark, tmp_path):
+    state = str(tmp_path / "watermarks")
+    days = [dt.datetime(2026, 1, d) for d in (1, 9, 4)]
+    for day in days:
+        incremental.record_watermark(spark, state, "orders", day)
+    assert incremental.stored_watermarks(spark, state) == {"orders": max(days)}
