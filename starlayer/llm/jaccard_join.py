@@ -80,6 +80,13 @@ def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found)], names=["doc_id", "found"])
 
 
+def _is_in(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which tokens the sorted array ``known`` holds; its length hardly matters, as each token is searched for."""
+    if not len(known):
+        return np.zeros(len(tokens), bool)
+    return np.take(known, np.searchsorted(known, tokens), mode="clip") == tokens
+
+
 def _rare_prefixes(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     """``doc_id, n`` and the prefixes under two orders, frequent tokens last in both."""
     shared = sets.sparkSession.sparkContext.broadcast(frequent)
@@ -91,7 +98,7 @@ def _rare_prefixes(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataF
             for tokens in batch.column(2):
                 tokens = tokens.values.to_numpy().view(np.uint64)
                 length = _prefix(len(tokens), percent)
-                often = np.isin(tokens, last)
+                often = _is_in(tokens, last)
                 for k, salt in enumerate((1, 2)):
                     order = np.lexsort((mix(tokens ^ np.uint64(salt)), often))
                     orders[k].append(tokens[order[:length]])
@@ -142,7 +149,7 @@ def jaccard_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCE
         whole, "doc_id long, n long, tokens array<long>"))
     limit = max(MIN_FREQUENT, sets.count() // FREQUENT)
     often = sets.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") > limit)
-    frequent = often.select("token").toArrow().column(0).to_numpy().view(np.uint64)
+    frequent = np.sort(often.select("token").toArrow().column(0).to_numpy().view(np.uint64))
     rare = scratch.save(_rare_prefixes(sets, frequent, percent))
 
     one = rare.select(F.explode("one").alias("token"), F.col("doc_id").alias("b"), F.col("n").alias("nb"))
