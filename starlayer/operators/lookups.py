@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.operators.joins import concat_key
+from starlayer.operators.joins import concat_key, small_side
 
 
 def _resolve_duplicates(key_map: DataFrame, value_cols: list[str], key: str, on_duplicate: str) -> DataFrame:
@@ -98,7 +98,8 @@ def translate_key(fact: DataFrame, source: DataFrame, dim: DataFrame, fact_id: s
     The id-to-key map is built from the (small) source and dimension first;
     the fact is then left-joined to it once. Ids that are unknown, or whose
     natural key has no member, give one row with a NULL key; several
-    matching members give several rows. ``small_map`` broadcasts the map.
+    matching members give several rows. ``small_map`` broadcasts the map if it
+    passes the size check.
     """
     id_map = (
         source.select(F.col(source_id).alias("_id"), concat_key(source_natural).alias("_nat"))
@@ -106,5 +107,5 @@ def translate_key(fact: DataFrame, source: DataFrame, dim: DataFrame, fact_id: s
         .select("_id", alias)
     )
     if small_map:
-        id_map = F.broadcast(id_map)
+        id_map = small_side(id_map)
     return fact.join(id_map, F.col(fact_id) == F.col("_id"), "left").drop("_id")

@@ -119,21 +119,17 @@ def filter_equals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order header with every date-named column rewritten as day text, other columns unchanged."""
-    h = Extracts(spark, source_dir).order_header.select(
-        "SalesOrderID", "OrderDate", "DueDate", "ShipDate", "ModifiedDate", "Status")
-    return normalize_date_columns(h)
+    return normalize_date_columns(Extracts(spark, source_dir).order_header)
 
 
 def split_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product rows under word-split column names (``ProductID`` -> ``Product_ID``)."""
-    p = Extracts(spark, source_dir).product.select("ProductID", "Name", "ProductNumber", "ListPrice", "ModifiedDate")
-    return split_names(p)
+    return split_names(Extracts(spark, source_dir).product)
 
 
 def qualify_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product rows with split names and shared names qualified by the table (``Name_Product``)."""
-    p = Extracts(spark, source_dir).product.select("ProductID", "Name", "ProductNumber", "ListPrice", "ModifiedDate")
-    return qualify_names(split_names(p), "Product")
+    return qualify_names(split_names(Extracts(spark, source_dir).product), "Product")
 
 
 def case_when(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,13 +376,14 @@ def fn_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _shipping_days(spark: SparkSession, source_dir: str) -> DataFrame:
     h = Extracts(spark, source_dir).order_header
-    shipped = h.where(F.col("ShipDate").isNotNull() & (F.to_date("ShipDate") >= F.to_date("OrderDate")))
-    return shipped.select("SalesOrderID", F.sequence(F.to_date("OrderDate"), F.to_date("ShipDate"),
-                                                     F.expr("INTERVAL 1 DAY")).alias("days")).distinct()
+    start, end = F.to_date("OrderDate"), F.to_date("ShipDate")
+    days = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).otherwise(F.array().cast("array<date>"))
+    shipped = h.where(start.isNotNull() & end.isNotNull())
+    return shipped.select("SalesOrderID", days.alias("days")).distinct()
 
 
 def fn_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per shipped order, the inclusive list of days from order to shipment."""
+    """Per shipped order, the inclusive list of days from order to shipment; empty if it shipped before its order day."""
     return _shipping_days(spark, source_dir)
 
 
@@ -452,19 +449,20 @@ WHERE TABLE_SCHEMA = 'SalesLT' AND TABLE_TYPE = 'BASE TABLE'
 """
 
 NORMALIZE_DATES_SQL = """
-SELECT SalesOrderID, strftime(OrderDate, '%Y-%m-%d') AS OrderDate, strftime(DueDate, '%Y-%m-%d') AS DueDate,
-       strftime(ShipDate, '%Y-%m-%d') AS ShipDate, strftime(ModifiedDate, '%Y-%m-%d') AS ModifiedDate, Status
+SELECT * REPLACE (strftime(OrderDate, '%Y-%m-%d') AS OrderDate, strftime(DueDate, '%Y-%m-%d') AS DueDate,
+                  strftime(ShipDate, '%Y-%m-%d') AS ShipDate, strftime(ModifiedDate, '%Y-%m-%d') AS ModifiedDate)
 FROM order_header
 """
 
-SPLIT_COLUMN_NAMES_SQL = """
-SELECT ProductID AS Product_ID, Name, ProductNumber AS Product_Number, ListPrice AS List_Price,
-       ModifiedDate AS Modified_Date FROM product
-"""
+_SPLIT_PRODUCT_COLUMNS = """ProductID AS Product_ID, ProductNumber AS Product_Number, StandardCost AS Standard_Cost,
+    ListPrice AS List_Price, ProductCategoryID AS Product_Category_ID, ProductModelID AS Product_Model_ID,
+    SellStartDate AS Sell_Start_Date, SellEndDate AS Sell_End_Date, DiscontinuedDate AS Discontinued_Date,
+    ThumbnailPhotoFileName AS Thumbnail_Photo_File_Name"""
+
+SPLIT_COLUMN_NAMES_SQL = f"SELECT * RENAME ({_SPLIT_PRODUCT_COLUMNS}, ModifiedDate AS Modified_Date) FROM product"
 
-QUALIFY_COLUMN_NAMES_SQL = """
-SELECT ProductID AS Product_ID, Name AS Name_Product, ProductNumber AS Product_Number, ListPrice AS List_Price,
-       ModifiedDate AS Modified_Date_Product FROM product
+QUALIFY_COLUMN_NAMES_SQL = f"""
+SELECT * RENAME ({_SPLIT_PRODUCT_COLUMNS}, Name AS Name_Product, ModifiedDate AS Modified_Date_Product) FROM product
 """
 
 CASE_WHEN_SQL = """
@@ -608,7 +606,7 @@ _SHIPPING_DAYS_SQL = """
 SELECT DISTINCT SalesOrderID,
        list_transform(generate_series(CAST(CAST(OrderDate AS DATE) AS TIMESTAMP), CAST(CAST(ShipDate AS DATE) AS TIMESTAMP),
                                       INTERVAL 1 DAY), lambda x: CAST(x AS DATE)) AS days
-FROM order_header WHERE ShipDate IS NOT NULL AND CAST(ShipDate AS DATE) >= CAST(OrderDate AS DATE)
+FROM order_header WHERE ShipDate IS NOT NULL AND OrderDate IS NOT NULL
 """
 FN_SEQUENCE_SQL = _SHIPPING_DAYS_SQL
 FN_POSEXPLODE_SQL = f"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starlayer.functions.columns import ntz_literal
 from starlayer.operators.latest import latest_per_key
 from starlayer.plans.sales_source import read
+from starlayer.sources.scratch import Scratch
 from starlayer.sources.storage import new_work_dir, path_exists
 from starlayer.sources.tables import write_table
 
@@ -116,9 +117,11 @@ def merge_into_current(spark: SparkSession, path: str, batch: DataFrame, key: st
     stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
     columns = [c for c in stored.columns if c != "bucket"]
     merged = latest_per_key(stored.select(*columns).unionByName(changes.select(*columns)), key, order_by)
-    staging = new_work_dir(spark, "merge-staging")
-    write_table(_bucketed(merged, key, buckets), staging, partition_by=["bucket"])
-    write_table(spark.read.parquet(staging), path, partition_by=["bucket"], dynamic_partitions=True)
+    scratch = Scratch(spark, "merge")
+    staged = scratch.save(_bucketed(merged, key, buckets))
+    # Dealt by bucket, so that each bucket is written by one task instead of by all of them.
+    write_table(staged.repartition("bucket"), path, partition_by=["bucket"], dynamic_partitions=True)
+    scratch.drop(staged)
     return len(touched)
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starlayer.sources.scratch import Scratch
 from starlayer.sources.storage import (
     checkpoint_root,
     list_folders,
-    new_work_dir,
     path_exists,
     stored_schema,
 )
@@ -128,15 +128,6 @@ def _reads_path(df: DataFrame, path: str) -> bool:
     return any(re.sub("^file:/+", "file:/", unquote(f)).startswith(target) for f in df.inputFiles())
 
 
-def _detach_from(spark: SparkSession, df: DataFrame, path: str, fmt: str) -> DataFrame:
-    """If the plan reads ``path``, stage it in the checkpoint folder first."""
-    if path_exists(spark, path) and _reads_path(df, path):
-        staging = new_work_dir(spark, "staging")
-        df.write.format(fmt).save(staging)
-        return spark.read.format(fmt).load(staging)
-    return df
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                 dynamic_partitions: bool = False) -> str:
     """Overwrite the table at ``path`` (snappy Parquet by default).
@@ -154,6 +145,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     return path
 
 
+def _replace(spark: SparkSession, df: DataFrame, path: str, fmt: str) -> str:
+    """Overwrite ``path``; rows that the plan itself reads from there are kept aside until they are written."""
+    if not (path_exists(spark, path) and _reads_path(df, path)):
+        return write_table(df, path, fmt)
+    scratch = Scratch(spark, "staging")
+    staged = scratch.save(df)
+    write_table(staged, path, fmt)
+    scratch.drop(staged)
+    return path
+
+
 def parquet_sink(df: DataFrame, layer: str, schema: str | None, table: str, **kw) -> str:
     """Write a table as snappy Parquet under ``<layer>/<schema>/<table>``."""
     return write_table(df, table_path(layer, schema, table), **kw)
@@ -167,7 +169,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "p
     old rows readable.
     """
     aligned = align_to_stored(df, stored_schema(spark, path, fmt), add_columns=False)
-    return write_table(_detach_from(spark, aligned, path, fmt), path, fmt)
+    return _replace(spark, aligned, path, fmt)
 
 
 def overwrite_merge_schema(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -177,7 +179,7 @@ def overwrite_merge_schema(spark: SparkSession, df: DataFrame, path: str, fmt: s
     are refused before anything is deleted.
     """
     aligned = align_to_stored(df, stored_schema(spark, path, fmt), add_columns=True)
-    return write_table(_detach_from(spark, aligned, path, fmt), path, fmt)
+    return _replace(spark, aligned, path, fmt)
 
 
 # ---------------------------------------------------------------------------

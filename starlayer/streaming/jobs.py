@@ -17,13 +17,20 @@ executor disks rather than the JVM heap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlayer.functions.columns import instant_to_ntz, ntz_to_instant
+from starlayer.operators.joins import hot_keys
 from starlayer.plans.sales_source import ORDER_DETAIL_SCHEMA
 from starlayer.sources.storage import _hadoop_path, new_work_dir, path_exists
+from starlayer.sources.tables import SchemaChangeError
+
+WRITERS_OF_A_BUSY_DAY = 32
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
@@ -54,17 +61,19 @@ def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     return spark.read.schema(schema).parquet(path) if isinstance(schema, str) else spark.read.parquet(path)
 
 
-def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Fail the stream on rows where a required column is NULL.
+def require_schema(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
+    """Raise ``SchemaChangeError`` unless every Parquet file has exactly the declared columns and types.
 
-    A file that lacks a declared column is read with NULLs in it; this turns
-    such a file into a failed batch instead of silently landing bad rows.
-    Type mismatches already fail in the Parquet reader.
+    A reader with a declared schema fills missing columns with NULL, drops
+    others and narrows integers without an error, so the file footers decide.
     """
-    checks = [F.when(F.col(c).isNull(), F.raise_error(F.lit(f"input does not match the declared schema: {c} missing")))
-              for c in columns]
-    guard = F.coalesce(*checks, F.lit(None)) if checks else F.lit(None)
-    return df.where(guard.isNull())
+    def columns(schema: T.StructType) -> dict[str, str]:
+        return {f.name: f.dataType.simpleString() for f in schema.fields}
+
+    with ThreadPoolExecutor(16) as pool:
+        for file, found in zip(files, pool.map(lambda f: columns(spark.read.parquet(f).schema), files)):
+            if found != columns(declared):
+                raise SchemaChangeError(f"{file} does not have the declared schema: {found}")
 
 
 def run_available(writer, checkpoint: str, path: str | None = None):
@@ -79,17 +88,35 @@ def ingest_order_lines(spark: SparkSession, folder: str, bronze: str, checkpoint
                        max_files_per_trigger: int | None = None, lines: DataFrame | None = None) -> None:
     """Append order lines from landed files to bronze, partitioned by ingest day.
 
-    The declared nine-column schema is enforced; every input row lands once
-    per occurrence (extract repeats stay repeated), however often the job
-    is stopped and restarted on the same checkpoint.
+    Each batch of files goes to its own ``batch_id`` folder, replaced if the
+    batch is repeated: every input row lands once per occurrence (extract
+    repeats stay repeated), however often the job is stopped and restarted on
+    the same checkpoint. A file with another schema fails its batch before
+    any of it is stored.
     """
     if lines is None:
         lines = file_stream(spark, folder, ORDER_DETAIL_SCHEMA, pattern, max_files_per_trigger)
-    lines = require_columns(lines, ["SalesOrderID", "SalesOrderDetailID", "ModifiedDate"])
-    # One writer per day: without this every task writes a small file into every day folder.
-    out = lines.withColumn("ingest_date", F.to_date("ModifiedDate")).repartition("ingest_date")
-    run_available(out.writeStream.format("parquet").partitionBy("ingest_date").outputMode("append"),
-                  checkpoint, bronze)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            files = [unquote(r["_file"]) for r in batch.select("_file").distinct().collect()]
+            require_schema(batch.sparkSession, files, ORDER_DETAIL_SCHEMA)
+            # One writer per day keeps files few; a day with a large share of the rows gets several.
+            busy = F.col("ingest_date").isin(hot_keys(batch, "ingest_date"))
+            writer = F.when(busy, F.pmod(F.xxhash64("SalesOrderDetailID"), F.lit(WRITERS_OF_A_BUSY_DAY)))
+            batch.drop("_file").repartition("ingest_date", writer).write.mode("overwrite").partitionBy(
+                "ingest_date").parquet(f"{bronze}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    out = lines.select("*", F.to_date("ModifiedDate").alias("ingest_date"), F.col("_metadata.file_path").alias("_file"))
+    run_available(out.writeStream.foreachBatch(write), checkpoint)
+
+
+def bronze_order_lines(spark: SparkSession, bronze: str) -> DataFrame:
+    """The order lines that ``ingest_order_lines`` stored."""
+    return read_output(spark, bronze, BRONZE_LINES_SCHEMA).select(*BRONZE_LINES_SCHEMA.names)
 
 
 def stream_order_lines_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +124,7 @@ def stream_order_lines_bronze(spark: SparkSession, source_dir: str) -> DataFrame
     root = new_work_dir(spark, "stream-lines")
     lines = extract_stream(spark, source_dir, "order_detail", ORDER_DETAIL_SCHEMA)
     ingest_order_lines(spark, source_dir, f"{root}/bronze", f"{root}/checkpoint", lines=lines)
-    return read_output(spark, f"{root}/bronze", BRONZE_LINES_SCHEMA)
+    return bronze_order_lines(spark, f"{root}/bronze")
 
 
 def _overwrite_each_batch(path: str):
@@ -176,27 +203,40 @@ def stream_order_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_sessions(orders: DataFrame, gap_days: int = 30) -> DataFrame:
     """Per customer, orders grouped into sessions; a gap of ``gap_days`` or more starts a new one.
 
-    A session window merges events whose distance is at most its gap, so the
-    gap is set one microsecond (the timestamp resolution) below ``gap_days``:
-    orders exactly ``gap_days`` apart then fall into separate sessions.
+    Expects one row per order. Orders of one day always share a session, so
+    they are counted per customer and day first: even a customer with a large
+    share of all orders brings one row per day to the step that finds the gaps.
     """
-    gap = f"{gap_days * 86_400_000_000 - 1} microseconds"
-    unique = orders.select("CustomerID", "SalesOrderID", "OrderDate").dropDuplicates(
-        ["CustomerID", "SalesOrderID", "OrderDate"])
-    return unique.groupBy("CustomerID", F.session_window("OrderDate", gap)).agg(
-        F.min("OrderDate").alias("session_start"), F.max("OrderDate").alias("session_end"),
-        F.count(F.lit(1)).alias("n_orders"),
+    days = orders.where(F.col("OrderDate").isNotNull()).groupBy("CustomerID", F.to_date("OrderDate").alias("day")).agg(
+        F.min("OrderDate").alias("first"), F.max("OrderDate").alias("last"), F.count(F.lit(1)).alias("n"))
+    by_day = Window.partitionBy("CustomerID").orderBy("day")
+    starts = F.col("first") >= F.lag("last").over(by_day) + F.make_dt_interval(F.lit(gap_days))
+    marked = days.withColumn("starts", F.coalesce(starts, F.lit(True)).cast("int"))
+    numbered = marked.withColumn("session", F.sum("starts").over(by_day))
+    return numbered.groupBy("CustomerID", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("n_orders"),
     ).select("CustomerID", "session_start", "session_end", "n_orders")
 
 
+def track_order_sessions(headers: DataFrame, path: str, checkpoint: str) -> None:
+    """Keep the buying sessions at ``path`` up to date with a stream of order headers.
+
+    The stream's state holds each order's least date, so a revision with
+    another date moves its order instead of adding one.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        order_sessions(batch).write.mode("overwrite").parquet(path)
+
+    orders = headers.groupBy("CustomerID", "SalesOrderID").agg(F.min("OrderDate").alias("OrderDate"))
+    run_available(orders.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+
+
 def stream_customer_order_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buying sessions per customer from a stream of order headers (30-day gap)."""
     root = new_work_dir(spark, "stream-sessions")
     headers = extract_stream(spark, source_dir, "order_header", order_header_schema(spark, source_dir))
-    out = f"{root}/sessions"
-    run_available(order_sessions(headers).writeStream.outputMode("complete").foreachBatch(
-        _overwrite_each_batch(out)), f"{root}/checkpoint")
-    return read_output(spark, out, SESSION_SCHEMA)
+    track_order_sessions(headers, f"{root}/sessions", f"{root}/checkpoint")
+    return read_output(spark, f"{root}/sessions", SESSION_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starlayer.plans import incremental
 from starlayer.plans.sales_source import ADDRESS_DECLARED, SOURCE_FILES
-from starlayer.sources.source_db import FolderSource, checked_cast, partitioned_scan, range_predicates
+from starlayer.sources.source_db import FolderSource, JdbcSource, checked_cast, partitioned_scan, range_predicates
 from starlayer.sources.storage import new_work_dir
 from starlayer.sources.tables import (
     SchemaChangeError,
@@ -147,7 +147,7 @@ def test_line_stream_resumes_without_loss_or_duplicates(spark, odd):
         piece.coalesce(1).write.mode("append").parquet(src)
         jobs.ingest_order_lines(spark, src, f"{root}/bronze", f"{root}/ckpt")
     jobs.ingest_order_lines(spark, src, f"{root}/bronze", f"{root}/ckpt")
-    stored = spark.read.parquet(f"{root}/bronze")
+    stored = jobs.bronze_order_lines(spark, f"{root}/bronze")
     expected = spark.read.parquet(f"{odd}/order_detail.parquet").withColumn("ingest_date", F.to_date("ModifiedDate"))
     assert stored.count() == expected.count()
     assert stored.exceptAll(expected.select(*stored.columns)).count() == 0
@@ -195,3 +195,71 @@ def test_the_greatest_stored_watermark_counts(spark, tmp_path):
     for day in days:
         incremental.record_watermark(spark, state, "orders", day)
     assert incremental.stored_watermarks(spark, state) == {"orders": max(days)}
+
+
+@pytest.mark.parametrize("change", [
+    lambda lines: lines.drop("UnitPrice"),
+    lambda lines: lines.withColumn("Note", F.lit("x")),
+    lambda lines: lines.withColumn("OrderQty", F.lit(70000)),
+], ids=["missing", "extra", "wider"])
+def test_line_stream_stores_nothing_of_a_file_with_another_schema(spark, odd, tmp_path, change):
+    lines = spark.read.parquet(f"{odd}/order_detail.parquet").limit(10)
+    change(lines).write.parquet(f"{tmp_path}/landing files")
+    with pytest.raises(Exception, match="declared schema"):
+        jobs.ingest_order_lines(spark, f"{tmp_path}/landing files", f"{tmp_path}/bronze", f"{tmp_path}/progress")
+    assert jobs.bronze_order_lines(spark, f"{tmp_path}/bronze").count() == 0
+
+
+def test_a_busy_day_of_the_line_stream_has_several_writers(spark, odd, tmp_path):
+    lines = spark.read.parquet(f"{odd}/order_detail.parquet")
+    day = F.lit("2026-03-01 10:00:00").cast("timestamp_ntz")
+    lines.withColumn("ModifiedDate", day).write.parquet(f"{tmp_path}/landing")
+    # These few rows would otherwise be put together again, as they fit one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.ingest_order_lines(spark, f"{tmp_path}/landing", f"{tmp_path}/bronze", f"{tmp_path}/progress")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = jobs.bronze_order_lines(spark, f"{tmp_path}/bronze")
+    assert stored.count() == lines.count() and len(stored.inputFiles()) > 1
+
+
+def test_order_sessions_follow_changed_dates_and_restarts(spark, tmp_path):
+    def land(*orders):
+        rows = [(c, o, dt.datetime.fromisoformat(d)) for c, o, d in orders]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        jobs.track_order_sessions(jobs.file_stream(spark, f"{tmp_path}/landing", spark.createDataFrame([], schema).schema),
+                                  f"{tmp_path}/sessions", f"{tmp_path}/progress")
+        return [(c, f"{a:%m-%d}", f"{b:%m-%d}", n) for c, a, b, n in _rows(spark.read.parquet(f"{tmp_path}/sessions"))]
+
+    schema = "CustomerID bigint, SalesOrderID bigint, OrderDate timestamp_ntz"
+    # Customer 1 orders exactly 30 days apart, customer 2 one second less.
+    first = land((1, 10, "2026-01-01 08:00:00"), (1, 11, "2026-01-31 08:00:00"),
+                 (2, 20, "2026-01-01 08:00:00"), (2, 21, "2026-01-31 07:59:59"))
+    assert first == [(1, "01-01", "01-01", 1), (1, "01-31", "01-31", 1), (2, "01-01", "01-31", 2)]
+    # A later revision dates order 11 earlier: it joins the first session and is counted once.
+    assert land((1, 11, "2026-01-20 08:00:00")) == [(1, "01-01", "01-20", 2), (2, "01-01", "01-31", 2)]
+
+
+def test_database_tables_are_read_in_parallel_id_ranges():
+    class Reader:
+        """Stands for Spark's JDBC reader and records its options."""
+
+        def __init__(self):
+            self.options = {}
+
+        def option(self, name, value):
+            self.options[name] = value
+            return self
+
+        def load(self):
+            return self
+
+        def first(self):
+            return 5, 904
+
+    source = JdbcSource(None, "jdbc:none", {}, id_columns={"Address": "AddressID"}, num_partitions=8)
+    source._reader = Reader
+    assert source.table("Address").options == {
+        "dbtable": "SalesLT.Address", "partitionColumn": "AddressID", "lowerBound": 5, "upperBound": 905, "numPartitions": 8}
+    assert source.table("Customer").options == {"dbtable": "SalesLT.Customer"}
