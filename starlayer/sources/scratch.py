@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlayer.sources.storage import new_work_dir
 
+_FREE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Writes step results as Parquet and removes the ones that are no longer read."""
@@ -17,11 +19,19 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark, self.root, self.n, self.made = spark, new_work_dir(spark, purpose), 0, {}
 
-    def save(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write ``df`` to a fresh folder and return it read back."""
+    def save(self, df: DataFrame, partition_by: tuple[str, ...] = (), free_shuffles: bool = False) -> DataFrame:
+        """Write ``df`` to a fresh folder and return it read back.
+
+        ``free_shuffles`` removes the write's shuffle files at its end instead of when the driver collects its garbage.
+        """
         self.n += 1
         path = f"{self.root}/{self.n}"
-        df.write.partitionBy(*partition_by).parquet(path)
+        before = self.spark.conf.get(_FREE, "false")
+        self.spark.conf.set(_FREE, str(free_shuffles or before == "true").lower())
+        try:
+            df.write.partitionBy(*partition_by).parquet(path)
+        finally:
+            self.spark.conf.set(_FREE, before)
         out = self.spark.read.schema(df.schema).parquet(path)
         self.made[id(out)] = (path, out)
         return out

@@ -164,6 +164,28 @@ def test_ngram_scores(docs, rows, empty):
     assert ngram_model.score_texts(empty, model).count() == 0
 
 
+def test_every_context_predicts_by_its_own_counts(spark):
+    rnd = random.Random(8)
+    texts = [[f"w{int(60_000 * rnd.random() ** 3)}" for _ in range(600)] for _ in range(200)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    pairs = Counter(p for t in texts[:150] for p in zip([0, *t], [*t, 1]))
+    after, followers, before = Counter(), Counter(a for a, _ in pairs), Counter(b for _, b in pairs)
+    for (a, _), n in pairs.items():
+        after[a] += n
+    ones, twos = (sum(n == k for n in pairs.values()) for k in (1, 2))
+    discount = ones / (ones + 2 * twos)
+
+    def score(a, b):
+        lower = (before[b] + 1) / (len(pairs) + len(before) + 1)
+        return np.log10((max(0, pairs[a, b] - discount) + discount * followers[a] * lower) / after[a] if after[a] else lower)
+
+    found = ngram_model.score_texts(frame, ngram_model.train(frame.where("doc_id < 150"))).collect()
+    assert len(followers) > 30_000 and len(found) == len(texts)
+    for r in found:
+        t = texts[r["doc_id"]]
+        assert r["score"] == pytest.approx(sum(score(a, b) for a, b in zip([0, *t], [*t, 1])), abs=0.02)
+
+
 def test_elias_fano_finds_what_it_holds():
     rng = np.random.default_rng(4)
     values = np.unique(rng.integers(0, 2**63, 5000).astype(np.uint64) >> rng.integers(0, 60, 5000).astype(np.uint64))
