@@ -165,6 +165,7 @@ def _send_suffixes(parts: int):
             columns = [batch.column(i) for i in range(4)]
             for doc_id, body, text, places in zip(columns[0].to_pylist(), columns[1].to_pylist(),
                                                   columns[2].cast(pa.binary()).to_pylist(), columns[3].to_pylist()):
+                text = text or b""
                 for place in places:
                     suffix = text[place: place + LENGTH]
                     if len(suffix) >= GRAM:  # a place of another text under the same id may lie at the end

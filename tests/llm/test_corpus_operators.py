@@ -65,6 +65,12 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_text.remove_repeated_text(empty).count() == 0
 
 
+def test_repeated_passages_in_rows_without_an_id(spark):
+    passage = "".join(random.Random(3).choices("abcdefgh ", k=300))
+    found = repeated_text.remove_repeated_text(spark.createDataFrame([(None, None), (None, passage), (1, passage)], "doc_id long, text string"))
+    assert sorted((r["n_bytes"], r["n_removed"]) for r in found.collect()) == [(0, 0), (300, 300), (300, 300)]
+
+
 def test_merged_runs_are_sorted_with_their_common_prefixes():
     rnd = random.Random(2)
     runs = [sorted(bytes(rnd.choices(b"ab", k=rnd.randint(0, 6))) for _ in range(rnd.randint(0, 9))) for _ in range(5)]
