@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from starlayer.llm import jaccard_join, language_id, line_dedup, mixing, packing
 from starlayer.sources.scratch import Scratch
 
-#: Below this mean probability a text is in none of the languages known.
+#: Where the likeliest language of each window has a lower mean probability, a text is in none of the languages known.
 MIN_LANGUAGE_SCORE = 0.35
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
+    """Documents in languages that the labelled ones teach, also several in one text; texts without letters go.
+
+    All documents stay if none has a label.
+    """
     network = language_id.train(docs.where("doc_id is not null"))
-    found = language_id.detect(docs, network)
+    if network is None:
+        return docs
+    found = language_id.detect(docs, network, by_window=True)
     keep = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return found.where(keep).select(*docs.columns)
 

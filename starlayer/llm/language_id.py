@@ -129,9 +129,11 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_DOCUMENTS) -> ByteNetw
     return network
 
 
-def detect(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
+def detect(docs: DataFrame, network: ByteNetwork | None, by_window: bool = False) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the mean probability over all windows of the text.
 
+    With ``by_window``, ``score`` is the mean probability of each window's own likeliest language, which
+    is high for a text in several languages too.
     A null text, one without a letter, or a missing network gives ``und`` with score 0. Every row
     gets its own answer; only ``text`` is looked at. Columns already named so are replaced. An empty
     table gives no rows.
@@ -148,9 +150,10 @@ def detect(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
                     found.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                odds = network.predict(byte_windows(text)).mean(axis=0)
+                windows = network.predict(byte_windows(text))
+                odds = windows.mean(axis=0)
                 found.append(network.languages[int(odds.argmax())])
-                scores.append(min(1.0, float(odds.max())))
+                scores.append(min(1.0, float(windows.max(axis=1).mean() if by_window else odds.max())))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, "lang_pred", "score"])
 

@@ -8,8 +8,10 @@ import re
 import zlib
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from starlayer.llm import (
     jaccard_join,
     language_id,
@@ -148,6 +150,17 @@ def test_language_of_held_out_texts(spark, empty):
     assert language_id.train(empty) is None and language_id.detect(empty, None).count() == 0
 
 
+def test_documents_in_several_languages_or_without_labels_stay(spark):
+    rnd = random.Random(1)
+    words = {"en": ["the", "and", "with"], "fr": ["été", "où", "çe"], "xx": ["zog", "kuk", "vim"], "yy": ["ŝĝ", "ĵĥ", "ŭĉ"]}
+    rows = [(i, " ".join(rnd.choices(words[lang], k=60)), lang) for i in range(400) for lang in [rnd.choice(list(words))]]
+    parts = [" ".join(rnd.choices(w, k=2000)).encode()[:2560].decode("utf-8", "ignore") for w in words.values()]
+    table = spark.createDataFrame([*rows, (900, " ".join(parts), None), (901, "12 ..", None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_languages(spark, table, "").collect()} == {*range(400), 900}
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == 402
+
+
 def test_length_totals(docs, empty):
     totals = token_counts.totals_by_limit(token_counts.length_histogram(docs)).collect()
     lengths = [r["tokens"] for r in totals for _ in range(r["documents"])]
