@@ -121,18 +121,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
 def take_mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it, with the same columns.
 
-    A document taken in part comes once more with its first words, joined by blanks. Rows equal in
-    ``doc_id`` and ``text`` are taken equally often.
+    Documents are taken whole: for the one per source that the mix takes in part, a draw with that part
+    as its chance decides on one more copy. So a source may miss its target by less than one document.
+    Rows equal in ``doc_id`` and ``text`` are taken equally often.
     """
+    draw = F.pmod(F.xxhash64("doc_id", "body", F.lit("last")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    more = draw * F.col("size") < F.col("taken") - F.col("copies") * F.col("size")
     plan = mix_sources(docs, weights, max_repeats).groupBy(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).agg(
-        F.max("copies").alias("_copies"), F.max(F.col("taken") - F.col("copies") * F.col("size")).alias("_more"))
+        F.max(F.col("copies") + more.cast("int")).alias("_copies"))
     taken = docs.join(plan, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_body")))
-    rows = taken.withColumn("_words", F.explode(F.concat(
-        F.array_repeat(F.lit(None).cast("long"), F.col("_copies").cast("int")),
-        F.when(F.col("_more") > 0, F.array("_more")).otherwise(F.expr("cast(array() as array<bigint>)")))))
-    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})"), 1), F.lit(1), F.col("_words").cast("int")), " ")
-    text = F.when(F.col("_words").isNull(), F.col("text")).otherwise(part)
-    return rows.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,6 +94,13 @@ def test_mixture_meets_targets(docs, rows, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mixture_takes_whole_documents(docs, rows):
+    taken = Counter((r["doc_id"], r["text"]) for r in mixing.take_mixture(docs).collect())
+    assert taken and taken.keys() <= {(r[0], r[1]) for r in rows}
+    for r in mixing.mix_sources(docs).where("size > 0").collect():
+        assert 0 <= taken[r["doc_id"], rows[r["doc_id"]][1]] - r["copies"] <= (r["taken"] > r["copies"] * r["size"])
+
+
 def test_packing_holds_every_id_once(docs, rows, empty):
     from tokenizers import Tokenizer
 
