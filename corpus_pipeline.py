@@ -34,10 +34,15 @@ def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of every group of near duplicates."""
-    parts = jaccard_join.jaccard_components(docs)
-    copies = parts.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the least id of every group of near duplicates; rows may share an id or have none."""
+    scratch = Scratch(spark, "near-duplicates")
+    rows = scratch.save(docs.withColumn("_row", F.monotonically_increasing_id()))
+    parts = jaccard_join.jaccard_components(rows.select(F.col("_row").alias("doc_id"), "text"))
+    linked = scratch.save(parts.where("doc_id != component_id").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")))
+    members = linked.union(linked.select("_group", "_group").distinct()).join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_first"))
+    copies = linked.select("_row").union(linked.select("_group").distinct()).join(first.select(F.col("_first").alias("_row")), "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -147,6 +147,13 @@ def test_similar_documents(docs, rows, empty):
     assert jaccard_join.jaccard_components(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(5, text), (5, text), (None, text), (3, text), (None, text[::-1]), (None, text[::-1]), (7, "other"), (7, "words"), (8, None)]
+    found = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(3, text), (None, text[::-1]), (7, "other"), (7, "words"), (8, None)]))
+
+
 def test_language_of_held_out_texts(spark, empty):
     rnd = random.Random(1)
     words = {"en": ["the", "and", "with", "this"], "fr": ["été", "où", "çe", "les"]}
