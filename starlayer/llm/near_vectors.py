@@ -4,7 +4,8 @@ Unit vectors are put on a grid whose cells are as wide as the limit's distance,
 principal dimensions, and sorted by cell. Two vectors within the distance lie in equal or adjacent
 cells, so most intervals of that order are provably too far apart from each other. Blocks of the
 order are joined recursively: a pair of intervals is skipped as a whole if their boxes are too far
-apart, else halved until single blocks are left, which are compared in double precision.
+apart, else halved until single blocks are left, which are compared in double precision. Each task looks for
+the near blocks of its own blocks.
 """
 
 from __future__ import annotations
@@ -53,23 +54,27 @@ def _principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
     return np.linalg.eigh(total[:-1, :-1] / total[-1, -1] - np.outer(mean, mean))[1][:, ::-1][:, :dimensions]
 
 
-def _near_blocks(boxes: np.ndarray, reach: float) -> list[tuple[int, int]]:
-    """Pairs ``i <= j`` of blocks whose boxes ``(low, high)`` are within ``reach``, by halving intervals."""
+def _intervals(boxes: np.ndarray) -> list[np.ndarray]:
+    """The boxes ``(low, high)`` of single blocks, of pairs of them, and so on up to one of all."""
     levels = [boxes]
     while len(levels[-1]) > 1:
         last = levels[-1]
         pairs = np.concatenate([last, last[-1:]]) if len(last) % 2 else last
         levels.append(np.stack([np.minimum(pairs[::2, 0], pairs[1::2, 0]), np.maximum(pairs[::2, 1], pairs[1::2, 1])], axis=1))
-    i = j = np.zeros(1, np.int64)
+    return levels
+
+
+def _near_blocks(levels: list[np.ndarray], i: int, reach: float) -> np.ndarray:
+    """The blocks from ``i`` on whose boxes are within ``reach`` of its own, by halving intervals."""
+    low, high = levels[0][i]
+    j = np.zeros(1, np.int64)
     for k in range(len(levels) - 1, -1, -1):
         if k < len(levels) - 1:
-            i, j = (np.concatenate([2 * i, 2 * i, 2 * i + 1, 2 * i + 1]), np.concatenate([2 * j, 2 * j + 1, 2 * j, 2 * j + 1]))
-        inside = (i <= j) & (j < len(levels[k]))
-        i, j = i[inside], j[inside]
-        gap = np.maximum(0, np.maximum(levels[k][i, 0] - levels[k][j, 1], levels[k][j, 0] - levels[k][i, 1]))
-        near = (gap * gap).sum(axis=1) <= reach * reach
-        i, j = i[near], j[near]
-    return list(zip(i.tolist(), j.tolist()))
+            j = np.concatenate([2 * j, 2 * j + 1])
+        j = j[(j >= i >> k) & (j < len(levels[k]))]
+        gap = np.maximum(0, np.maximum(low - levels[k][j, 1], levels[k][j, 0] - high))
+        j = j[(gap * gap).sum(axis=1) <= reach * reach]
+    return j
 
 
 def _forest(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +148,17 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                                                  names=["block", "low", "high"])
 
     boxes = sorted(blocks.mapInArrow(box, "block long, low array<double>, high array<double>").collect())
-    near = _near_blocks(np.array([[r["low"], r["high"]] for r in boxes]), reach)
-    pairs = spark.createDataFrame([(boxes[i]["block"], boxes[j]["block"]) for i, j in near], "a long, b long")
+    shared = spark.sparkContext.broadcast((np.array([r["block"] for r in boxes]), _intervals(np.array([[r["low"], r["high"]] for r in boxes]))))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, levels = shared.value
+        for batch in batches:
+            for i in batch.column(0).to_pylist():
+                j = _near_blocks(levels, i, reach)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(j), names[i])), pa.array(names[j])], names=["a", "b"])
+
+    # Written first, so that the joins are planned by the real number of pairs.
+    pairs = scratch.save(spark.range(len(boxes)).mapInArrow(near, "a long, b long"))
     sides = [blocks.select(*[F.col(c).alias(s if c == "block" else f"{c}_{s}") for c in blocks.columns]) for s in "ab"]
     joined = pairs.join(sides[0], "a").join(sides[1], "b")
     found = scratch.save(joined.mapInArrow(_compare(cosine), "a long, b long, n long"))

@@ -250,6 +250,16 @@ def test_near_vectors(vectors):
     assert near_vectors.near_vector_groups(frame.limit(0)).count() == 0
 
 
+def test_near_blocks_of_each_block():
+    low = np.random.default_rng(6).uniform(0, 4, (37, 2))
+    boxes = np.stack([low, low + 0.3], axis=1)
+    levels = near_vectors._intervals(boxes)
+    for i in range(len(boxes)):
+        gap = np.maximum(0, np.abs(low - low[i]) - 0.3)
+        near = np.flatnonzero((gap * gap).sum(axis=1) <= 0.25)
+        assert sorted(near_vectors._near_blocks(levels, i, 0.5)) == near[near >= i].tolist()
+
+
 def test_nearest_vectors(vectors):
     table, frame = vectors
     hits, found = 0, nearest_vectors.nearest_vectors(frame, frame.where("vec_id % 20 = 0")).toPandas()
