@@ -39,8 +39,9 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 def totals_by_limit(histogram: DataFrame) -> DataFrame:
     """For each length that occurs, taken as a context limit:
 
-    ``longer_documents`` (over the limit), ``tokens_within`` (in documents up to the limit) and
-    ``truncated_tokens`` (all tokens left if every document is cut at the limit), each exact.
+    ``longer_documents`` (over the limit), ``tokens_within`` (in documents up to the limit),
+    ``truncated_tokens`` (all tokens left if every document is cut at the limit), each exact, and
+    ``share_within`` (of the documents, those up to the limit), from which quantiles can be read.
     Sums run inside blocks of lengths and over the few block totals, so no task holds all lengths.
     """
     rows = histogram.withColumn("_block", F.floor(F.col("tokens") / BLOCK))
@@ -49,13 +50,14 @@ def totals_by_limit(histogram: DataFrame) -> DataFrame:
     over_blocks = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
     later = blocks.select("_block", F.coalesce(F.sum("_d").over(over_blocks), F.lit(0)).alias("_later_d"),
                           F.coalesce(F.sum("_t").over(over_blocks), F.lit(0)).alias("_later_t"),
-                          F.sum("_t").over(Window.partitionBy()).alias("_all"))
+                          F.sum("_t").over(Window.partitionBy()).alias("_all"), F.sum("_d").over(Window.partitionBy()).alias("_all_d"))
     inside = Window.partitionBy("_block").orderBy(F.desc("tokens")).rowsBetween(Window.unboundedPreceding, -1)
     longer = F.col("_later_d") + F.coalesce(F.sum("documents").over(inside), F.lit(0))
     longer_tokens = F.col("_later_t") + F.coalesce(F.sum(own).over(inside), F.lit(0))
     return rows.join(later, "_block").select(
         "tokens", "documents", longer.alias("longer_documents"), (F.col("_all") - longer_tokens).alias("tokens_within"),
-        (F.col("_all") - longer_tokens + F.col("tokens") * longer).alias("truncated_tokens"))
+        (F.col("_all") - longer_tokens + F.col("tokens") * longer).alias("truncated_tokens"),
+        ((F.col("_all_d") - longer) / F.col("_all_d")).alias("share_within"))
 
 
 def length_quantile(totals: DataFrame, share: float) -> int | None:

@@ -181,6 +181,11 @@ def test_length_totals(docs, empty):
     for r in totals:
         assert r["truncated_tokens"] == sum(min(n, r["tokens"]) for n in lengths)
         assert r["longer_documents"] == sum(n > r["tokens"] for n in lengths)
+        assert r["share_within"] == pytest.approx(sum(n <= r["tokens"] for n in lengths) / len(lengths))
+    frame = token_counts.totals_by_limit(token_counts.length_histogram(docs))
+    for share in (0.01, 0.5, 1.0):
+        quantile = sorted(lengths)[int(np.ceil(share * len(lengths))) - 1]
+        assert token_counts.length_quantile(frame, share) == quantile == min(r["tokens"] for r in totals if r["share_within"] >= share)
     assert token_counts.length_histogram(empty).count() == 0
 
 
