@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm.words import mix, powers
+from starlayer.sources.scratch import Scratch
 
 LENGTH = 200
 GRAM = 100
@@ -266,17 +267,19 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     are copies of each other, so both lose what they share; a null ``doc_id`` is one more id.
     Extra columns are ignored; an empty table gives no rows.
     """
+    scratch = Scratch(docs.sparkSession, "repeated-text")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("body"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, size // PART_BYTES)
     found = texts.select("doc_id", "text").mapInArrow(_find_anchors, "gram long, doc_id long, place int")
     sorted_grams = found.repartitionByRange("gram", "doc_id").sortWithinPartitions("gram")
-    shared = sorted_grams.mapInArrow(_shared, "doc_id long, place int").groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_set("place").alias("places"))
+    # Places and spans are written, so that the shuffle files before them needn't stay until the end.
+    shared = scratch.save(sorted_grams.mapInArrow(_shared, "doc_id long, place int").groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_set("place").alias("places")), free_shuffles=True)
     sent = texts.join(shared, F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", "body", "text", "places")
     runs = sent.mapInArrow(_send_suffixes(parts), "part int, run binary").repartition("part").sortWithinPartitions("part")
-    spans = runs.mapInArrow(_merge_parts, _SPAN).groupBy(F.col("doc_id").alias("id"), F.col("body").alias("of")).agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    spans = scratch.save(runs.mapInArrow(_merge_parts, _SPAN).groupBy(F.col("doc_id").alias("id"), F.col("body").alias("of")).agg(
+        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")), free_shuffles=True)
     cut = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("body") == F.col("of")), "left")
     return cut.select("doc_id", "text", "starts", "stops").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
