@@ -32,8 +32,8 @@ from starlayer.llm.words import word_hashes
 from starlayer.sources.scratch import Scratch
 
 END, START = np.uint64(0x5DEECE66D1234567), np.uint64(0x2545F4914F6CDD1D)
-CHUNK_TOKENS = 2_000_000
-SHARD_TOKENS = 8_000_000
+CHUNK_TOKENS = 1_000_000
+SHARD_TOKENS = 4_000_000
 PASSES = 2  # texts are scored in so many parts, which bounds the disk that their occurrences take at once
 STEPS = 4096  # quantisation steps per unit of log10
 _PIECE = "shard int, kind int, data binary"
@@ -363,7 +363,7 @@ def _score(model: NgramModel):
                     scores[seen] = trie.upper[pair[seen]] / -STEPS
                 docs, place = np.unique(owner, return_inverse=True)
                 sums = [np.bincount(place, weights=x) for x in (np.repeat(known, runs), np.repeat(np.log10(count + 1) - tokens, runs), scores)]
-                yield _found(chunk, pickle.dumps((docs, _small(sums[0]), *(x.astype(np.float32) for x in sums[1:])), protocol=5),
+                yield _found(chunk, pickle.dumps((docs, _small(sums[0]), sums[1], sums[2].astype(np.float32)), protocol=5),
                              chunk + owner[unseen].astype(np.int64), contexts[which[unseen]].view(np.int64))
     return score
 
