@@ -12,6 +12,8 @@ every fact key point at a stored member.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,9 @@ ADDRESS_ATTRIBUTES = ["Address_Line1", "Address_Line2", "City", "State_Province"
 # Attributes the order fact compares to find an address member (no separator, line 2 may be NULL).
 ADDRESS_MATCH = ["Address_Line1", "Address_Line2", "City", "Country_Region"]
 
+# The calendar reaches at least to this day, and to the end of the year of the last order.
+CALENDAR_END = dt.date(2026, 12, 31)
+
 GOLD_TABLES = ["dim_product", "dim_customer", "dim_address", "dim_tiempo", "fact_orden", "fact_order_detail"]
 
 
@@ -67,8 +72,8 @@ def model_descriptions(silver: dict[str, DataFrame]) -> DataFrame:
                             suffix="_description")
 
 
-def build_dim_product(silver: dict[str, DataFrame]) -> DataFrame:
-    """Products flattened with category, model and descriptions, keyed by member.
+def product_members(silver: dict[str, DataFrame]) -> DataFrame:
+    """Products flattened with category, model and descriptions.
 
     A product without a matching category is dropped; a missing model gives
     NULL model name and descriptions (descriptions hang off the model row).
@@ -82,28 +87,48 @@ def build_dim_product(silver: dict[str, DataFrame]) -> DataFrame:
         .join(model, F.col("Product_Model_ID") == F.col("_model_id"), "left")
         .join(descs, F.col("_model_id") == F.col("_desc_model_id"), "left")
     )
-    members = distinct_members(flat.select(*[F.col(s).alias(o) for s, o in PRODUCT_ATTRIBUTES]),
-                               [o for _, o in PRODUCT_ATTRIBUTES])
-    return surrogate_key(members, "Pk_Product")
+    return distinct_members(flat.select(*[F.col(s).alias(o) for s, o in PRODUCT_ATTRIBUTES]),
+                            [o for _, o in PRODUCT_ATTRIBUTES])
 
 
-def build_dim_customer(silver: dict[str, DataFrame], exclude: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct customer attribute tuples, every version and repeat included, keyed.
+def build_dim_product(silver: dict[str, DataFrame]) -> DataFrame:
+    """The product members, keyed."""
+    return surrogate_key(product_members(silver), "Pk_Product")
+
+
+def customer_members(silver: dict[str, DataFrame], exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct customer attribute tuples, every version and repeat included.
 
     ``exclude`` drops attributes (e.g. ``Password_Hash``) before grouping, so
     members that differed only in them merge.
     """
-    attrs = [a for a in CUSTOMER_ATTRIBUTES if a not in exclude]
-    return surrogate_key(distinct_members(silver["Customer"], attrs), "Pk_Customer")
+    return distinct_members(silver["Customer"], [a for a in CUSTOMER_ATTRIBUTES if a not in exclude])
+
+
+def build_dim_customer(silver: dict[str, DataFrame], exclude: tuple[str, ...] = ()) -> DataFrame:
+    """The customer members without the attributes in ``exclude``, keyed."""
+    return surrogate_key(customer_members(silver, exclude), "Pk_Customer")
+
+
+def address_members(silver: dict[str, DataFrame]) -> DataFrame:
+    """Distinct postal address tuples; NULL and '' stay different."""
+    return distinct_members(silver["Address"], ADDRESS_ATTRIBUTES)
 
 
 def build_dim_address(silver: dict[str, DataFrame]) -> DataFrame:
-    """Distinct postal address tuples, keyed; NULL and '' stay different."""
-    return surrogate_key(distinct_members(silver["Address"], ADDRESS_ATTRIBUTES), "Pk_Address")
+    """The address members, keyed."""
+    return surrogate_key(address_members(silver), "Pk_Address")
 
 
-def build_dim_tiempo(spark: SparkSession, start=CALENDAR_START, end=None) -> DataFrame:
-    """The calendar from ``start`` to ``end`` (today by default)."""
+def calendar_end(orders: DataFrame) -> dt.date:
+    """The last day that a calendar for ``orders`` (standardized headers) needs: ``CALENDAR_END``, or the end of the last order's year."""
+    days = [F.max(F.to_date(c)) for c in ("Order_Date", "Due_Date", "Ship_Date")]
+    latest = orders.agg(F.greatest(*days)).first()[0]
+    return max(CALENDAR_END, dt.date(latest.year, 12, 31)) if latest else CALENDAR_END
+
+
+def build_dim_tiempo(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    """The calendar from ``start`` to ``end``."""
     return dim_date(spark, start, end)
 
 
@@ -111,7 +136,7 @@ def build_dim_tiempo(spark: SparkSession, start=CALENDAR_START, end=None) -> Dat
 # Facts
 # ---------------------------------------------------------------------------
 
-def _address_keys(silver: dict[str, DataFrame], dim_address: DataFrame) -> DataFrame:
+def address_keys(silver: dict[str, DataFrame], dim_address: DataFrame) -> DataFrame:
     """Every address id with each member matching its concatenated lines, city and country.
 
     Addresses with no match keep one row with a NULL key; the map is
@@ -123,6 +148,27 @@ def _address_keys(silver: dict[str, DataFrame], dim_address: DataFrame) -> DataF
     return addr.join(members, "_ak", "left").select("_aid", "Pk_Address")
 
 
+def customer_keys(silver: dict[str, DataFrame], addr_keys: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Every customer id with the keys of its linked addresses and of the members that share its exact e-mail.
+
+    Customers without an e-mail keep their rows with a NULL key; a value of their own spreads them over the tasks of the join.
+    """
+    customers = silver["Customer"].select(F.col("Customer_ID").alias("_cid"), "Email_Address")
+    links = silver["CustomerAddress"].select(F.col("Customer_ID").alias("_cid"), F.col("Address_ID").alias("_caid"))
+    placed = customers.join(links, "_cid").join(
+        addr_keys.select(F.col("_aid").alias("_caid"), F.col("Pk_Address").alias("Fk_Customer_Address")), "_caid")
+    members = dim_customer.where("Email_Address IS NOT NULL").select(F.col("Email_Address").alias("_email"), F.col("Pk_Customer").alias("Fk_Customer"))
+    email = F.coalesce("Email_Address", F.concat(F.lit("\0"), F.col("_cid").cast("string")))
+    return placed.withColumn("_email", email).join(members, "_email", "left").select("_cid", "Fk_Customer", "Fk_Customer_Address")
+
+
+def product_keys(silver: dict[str, DataFrame], dim_product: DataFrame) -> DataFrame:
+    """``Product_ID, Fk_Product``: every product id with the members that share its name and number."""
+    natural = ["Name_Product", "Product_Number"]
+    members = dim_product.select(concat_key(natural).alias("_nat"), F.col("Pk_Product").alias("Fk_Product"))
+    return silver["Product"].select("Product_ID", concat_key(natural).alias("_nat")).join(members, "_nat").select("Product_ID", "Fk_Product")
+
+
 def build_fact_orden(silver: dict[str, DataFrame], dim_customer: DataFrame, dim_address: DataFrame,
                      dim_tiempo: DataFrame, calendar_days: int | None = None) -> DataFrame:
     """Order fact with customer, address and date keys, with classic drops and fan-out.
@@ -136,17 +182,8 @@ def build_fact_orden(silver: dict[str, DataFrame], dim_customer: DataFrame, dim_
     so the order-sized header is joined to three small maps and a calendar.
     """
     header = silver["SalesOrderHeader"]
-    addr_keys = _address_keys(silver, dim_address)
-    customer_keys = (
-        silver["Customer"].select(F.col("Customer_ID").alias("_cid"), "Email_Address")
-        .join(silver["CustomerAddress"].select(F.col("Customer_ID").alias("_cid"),
-                                               F.col("Address_ID").alias("_caid")), "_cid", "inner")
-        .join(addr_keys.select(F.col("_aid").alias("_caid"), F.col("Pk_Address").alias("Fk_Customer_Address")),
-              "_caid", "inner")
-        .join(dim_customer.select("Email_Address", F.col("Pk_Customer").alias("Fk_Customer")),
-              "Email_Address", "left")
-        .select("_cid", "Fk_Customer", "Fk_Customer_Address")
-    )
+    addr_keys = address_keys(silver, dim_address)
+    customers = customer_keys(silver, addr_keys, dim_customer)
     bill = addr_keys.select(F.col("_aid").alias("_bid"), F.col("Pk_Address").alias("Fk_Bill_Address"))
     ship = addr_keys.select(F.col("_aid").alias("_sid"), F.col("Pk_Address").alias("Fk_ship_Address"))
     # A reseller can hold a large share of all orders: its orders meet a broadcast of its own keys.
@@ -162,7 +199,7 @@ def build_fact_orden(silver: dict[str, DataFrame], dim_customer: DataFrame, dim_
     fact = lookup_date_key(fact, dim_tiempo, {"Ship_Date": "Fk_Ship_Date", "Order_Date": "Fk_Order_Date",
                                               "Due_Date": "Fk_Due_Date"}, broadcast=broadcast)
     # Customers with several addresses multiply rows, so they come last.
-    fact = hot_key_join(fact, customer_keys, "Customer_ID", "_cid", "inner", hot=hot["Customer_ID"], salt_by=salt)
+    fact = hot_key_join(fact, customers, "Customer_ID", "_cid", "inner", hot=hot["Customer_ID"], salt_by=salt)
     out = fact.select(
         link_key("Sales_Order_ID").alias("Key_Order_Detail"),
         "Revision_Number", "Status", "Online_Order_Flag", "Sales_Order_Number", "Account_Number",
@@ -178,18 +215,11 @@ def build_fact_order_detail(silver: dict[str, DataFrame], dim_product: DataFrame
                             broadcast_rows: int = 200_000) -> DataFrame:
     """Order line fact: link key to the order and the product member key.
 
-    The product-id-to-member map is catalog-sized and joined as such, so a best-selling product never concentrates lines in one
-    task. Unknown products and products missing from the dimension keep
+    The product-id-to-member map is catalog-sized and joined as such, so a best-selling product never concentrates
+    lines in one task. Unknown products and products missing from the dimension keep
     their line with a NULL key; several matching members give several rows.
     """
-    natural = ["Name_Product", "Product_Number"]
-    id_map = (
-        silver["Product"].select("Product_ID", concat_key(natural).alias("_nat"))
-        .join(dim_product.select(concat_key(natural).alias("_nat"), F.col("Pk_Product").alias("Fk_Product")),
-              "_nat", "inner")
-        .select("Product_ID", "Fk_Product")
-    )
-    lines = catalog_join(silver["SalesOrderDetail"], id_map, "Product_ID", "left", broadcast_rows)
+    lines = catalog_join(silver["SalesOrderDetail"], product_keys(silver, dim_product), "Product_ID", "left", broadcast_rows)
     return lines.select(
         link_key("Sales_Order_ID").alias("Key_order"),
         "Order_Qty", "Unit_Price", "Unit_Price_Discount", "Line_Total", "Fk_Product",
@@ -244,21 +274,24 @@ def _store(spark: SparkSession, df: DataFrame, gold: str, name: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def build_star(spark: SparkSession, silver: dict[str, DataFrame], gold: str, calendar_end=None,
+def build_star(spark: SparkSession, silver: dict[str, DataFrame], gold: str, last_day=None,
                calendar_start=CALENDAR_START, database: str | None = "gold") -> DataFrame:
     """Build and store the gold star; dimensions first, then facts from the stored copies.
 
+    The calendar runs from ``calendar_start`` to ``last_day``, by default as far as the orders need (see ``calendar_end``).
+
     Each table is overwritten with new columns added to its schema. The
     gold folders are registered in catalog ``database`` (skipped if None).
     Returns one row per gold table: table_name, n_rows, n_columns.
     """
+    last_day = last_day or calendar_end(silver["SalesOrderHeader"])
     stored = {
         "dim_product": _store(spark, build_dim_product(silver), gold, "dim_product"),
         "dim_customer": _store(spark, build_dim_customer(silver), gold, "dim_customer"),
         "dim_address": _store(spark, build_dim_address(silver), gold, "dim_address"),
-        "dim_tiempo": _store(spark, build_dim_tiempo(spark, calendar_start, calendar_end), gold, "dim_tiempo"),
+        "dim_tiempo": _store(spark, build_dim_tiempo(spark, calendar_start, last_day), gold, "dim_tiempo"),
     }
-    days = day_count(calendar_start, calendar_end)
+    days = day_count(calendar_start, last_day)
     stored["fact_orden"] = _store(spark, build_fact_orden(silver, stored["dim_customer"], stored["dim_address"],
                                                           stored["dim_tiempo"], days), gold, "fact_orden")
     stored["fact_order_detail"] = _store(spark, build_fact_order_detail(silver, stored["dim_product"]),
@@ -340,24 +373,10 @@ SELECT {dense_key_sql("Pk_Address", ADDRESS_ATTRIBUTES)}, * FROM members
 """
 
 
-def dim_tiempo_sql(start: str = CALENDAR_START, end: str = "2026-12-31") -> str:
-    """DuckDB text of the calendar between two fixed days."""
-    months = ", ".join(f"'{m}'" for m in ("Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto",
-                                          "Septiembre", "Octubre", "Noviembre", "Diciembre"))
-    days = ", ".join(f"'{d}'" for d in ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo"))
-    return f"""
-WITH days AS (SELECT CAST(d AS DATE) AS Fecha
-              FROM generate_series(TIMESTAMP '{start} 00:00:00', TIMESTAMP '{end} 00:00:00', INTERVAL 1 DAY) t(d))
-SELECT CAST(datediff('day', DATE '{start}', Fecha) AS BIGINT) AS Pk_Tiempo, Fecha, CAST(year(Fecha) AS INT) AS Ano,
-       CAST(month(Fecha) AS INT) AS Mes, CAST(day(Fecha) AS INT) AS Dia, [{months}][month(Fecha)] AS Nombre_Mes,
-       [{days}][isodow(Fecha)] AS Nombre_Dia_Semana
-FROM days
-"""
-
-
 DIM_TIEMPO_SQL = """
 WITH bounds AS (
-    SELECT make_date(CAST(year(greatest(max(OrderDate), max(DueDate), max(ShipDate))) AS INT), 12, 31) AS last_day
+    SELECT greatest(DATE '2026-12-31', make_date(CAST(year(greatest(max(OrderDate), max(DueDate), max(ShipDate))) AS INT), 12, 31))
+           AS last_day
     FROM order_header),
 days AS (SELECT CAST(d AS DATE) AS Fecha
          FROM bounds, generate_series(TIMESTAMP '2008-01-01 00:00:00', CAST(bounds.last_day AS TIMESTAMP),
@@ -370,24 +389,19 @@ SELECT CAST(datediff('day', DATE '2008-01-01', Fecha) AS BIGINT) AS Pk_Tiempo, F
 FROM days
 """
 
-# The calendar the star build uses: 2008-01-01 to the end of the data's time span.
-STAR_CALENDAR_SQL = dim_tiempo_sql()
-
-
-def _link_sql(c: str) -> str:
+def link_sql(c: str) -> str:
     return f"md5(unhex(lpad(hex(CAST({c} AS BIGINT)), 16, '0')))"
 
 
-def _day_key_sql(c: str, start: str = CALENDAR_START, end: str = "2026-12-31") -> str:
-    return (f"CASE WHEN CAST({c} AS DATE) BETWEEN DATE '{start}' AND DATE '{end}' "
-            f"THEN CAST(datediff('day', DATE '{start}', CAST({c} AS DATE)) AS BIGINT) END")
+def _day_key_sql(c: str, start: str = CALENDAR_START) -> str:
+    return f"CASE WHEN CAST({c} AS DATE) >= DATE '{start}' THEN CAST(datediff('day', DATE '{start}', CAST({c} AS DATE)) AS BIGINT) END"
 
 
 FACT_ORDER_DETAIL_SQL = f"""
 WITH dim AS ({DIM_PRODUCT_SQL}),
 id_map AS (SELECT p.ProductID, d.Pk_Product FROM product p
            JOIN dim d ON p.Name || p.ProductNumber = d.Name_Product || d.Product_Number)
-SELECT {_link_sql("l.SalesOrderID")} AS Key_order, l.OrderQty AS Order_Qty, l.UnitPrice AS Unit_Price,
+SELECT {link_sql("l.SalesOrderID")} AS Key_order, l.OrderQty AS Order_Qty, l.UnitPrice AS Unit_Price,
        l.UnitPriceDiscount AS Unit_Price_Discount, l.LineTotal AS Line_Total, m.Pk_Product AS Fk_Product
 FROM order_detail l LEFT JOIN id_map m ON l.ProductID = m.ProductID
 """
@@ -399,7 +413,7 @@ addr_keys AS (
     SELECT a.AddressID, da.Pk_Address FROM address a
     LEFT JOIN da ON a.AddressLine1 || coalesce(a.AddressLine2, '') || a.City || a.CountryRegion
                     = da.Address_Line1 || coalesce(da.Address_Line2, '') || da.City || da.Country_Region)
-SELECT {_link_sql("h.SalesOrderID")} AS Key_Order_Detail, h.RevisionNumber AS Revision_Number, h.Status,
+SELECT {link_sql("h.SalesOrderID")} AS Key_Order_Detail, h.RevisionNumber AS Revision_Number, h.Status,
        h.OnlineOrderFlag AS Online_Order_Flag, h.SalesOrderNumber AS Sales_Order_Number,
        h.AccountNumber AS Account_Number, h.CreditCardApprovalCode AS Credit_Card_Approval_Code,
        h.SubTotal AS Sub_Total, h.TaxAmt AS Tax_Amt, h.Freight, h.TotalDue AS Total_Due,
@@ -434,7 +448,7 @@ addr_keys AS (
     SELECT a.AddressID, min(da.Pk_Address) AS Pk_Address FROM address a JOIN da ON
         {" AND ".join(f"a.{s} IS NOT DISTINCT FROM da.{o}" for s, o in zip(_ADDRESS_SOURCE, ADDRESS_ATTRIBUTES))}
     GROUP BY 1)
-SELECT {_link_sql("o.SalesOrderID")} AS Key_Order_Detail, o.RevisionNumber AS Revision_Number, o.Status,
+SELECT {link_sql("o.SalesOrderID")} AS Key_Order_Detail, o.RevisionNumber AS Revision_Number, o.Status,
        o.SubTotal AS Sub_Total, o.TotalDue AS Total_Due, ck.Pk_Customer AS Fk_Customer,
        kb.Pk_Address AS Fk_Bill_Address, ks.Pk_Address AS Fk_ship_Address,
        {_day_key_sql("o.ShipDate")} AS Fk_Ship_Date, {_day_key_sql("o.OrderDate")} AS Fk_Order_Date,
@@ -458,7 +472,7 @@ STAR_COUNTS_SQL = f"""
 SELECT 'dim_product' AS table_name, (SELECT count(*) FROM ({DIM_PRODUCT_SQL})) AS n_rows, 19 AS n_columns
 UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM ({DIM_CUSTOMER_SQL})), 12
 UNION ALL SELECT 'dim_address', (SELECT count(*) FROM ({DIM_ADDRESS_SQL})), 7
-UNION ALL SELECT 'dim_tiempo', (SELECT count(*) FROM ({STAR_CALENDAR_SQL})), 7
+UNION ALL SELECT 'dim_tiempo', (SELECT count(*) FROM ({DIM_TIEMPO_SQL})), 7
 UNION ALL SELECT 'fact_orden', (SELECT count(*) FROM ({FACT_ORDEN_ROWS_SQL})), 19
 UNION ALL SELECT 'fact_order_detail', (SELECT count(*) FROM order_detail), 6
 """

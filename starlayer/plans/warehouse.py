@@ -1,6 +1,6 @@
 """Warehouse jobs: ingest to bronze, standardize to silver, build and serve gold.
 
-``standardize_layer_tables``, ``bronze_tables`` and ``refresh`` are plain
+``standardize_layer_tables``, ``layer_tables`` and ``refresh`` are plain
 functions over a source and layer roots. The functions after them take a
 folder of sales extracts, write into a fresh folder under the session's
 checkpoint root, and return the manifest or the stored rows so a caller can
@@ -31,9 +31,6 @@ from starlayer.sources.source_db import (
 from starlayer.sources.storage import list_folders, new_work_dir
 from starlayer.sources.tables import overwrite_table, preview, publish_views, register_layer, table_path
 
-# Last day of the calendar the star is built with: the end of the sales data's time span.
-CALENDAR_END = "2026-12-31"
-
 
 # ---------------------------------------------------------------------------
 # Layer jobs
@@ -62,18 +59,13 @@ def standardize_layer_tables(spark: SparkSession, bronze: dict[str, DataFrame],
     return manifest, total
 
 
-def bronze_tables(spark: SparkSession, bronze_root: str, schema: str = SCHEMA) -> dict[str, DataFrame]:
-    """Every table folder of a bronze schema, by folder (source) name."""
-    root = table_path(bronze_root, schema, "")
-    return {name: spark.read.parquet(table_path(root, None, name)) for name in list_folders(spark, root)}
-
+def layer_tables(spark: SparkSession, root: str, schema: str = SCHEMA, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The tables of a schema in a bronze or silver layer, by source name: ``names``, or every folder."""
+    root = table_path(root, schema, "")
+    return {name: spark.read.parquet(table_path(root, None, name)) for name in names or list_folders(spark, root)}
 
-def stored_silver(spark: SparkSession, silver_root: str, schema: str = SCHEMA) -> dict[str, DataFrame]:
-    """Every table folder of a silver schema, by source name."""
-    return bronze_tables(spark, silver_root, schema)
 
-
-def refresh(spark: SparkSession, source, lake_root: str, calendar_end=CALENDAR_END,
+def refresh(spark: SparkSession, source, lake_root: str, calendar_end=None,
             schema: str = SCHEMA) -> DataFrame:
     """Full refresh: source -> bronze -> silver -> gold, one stage after the other.
 
@@ -85,9 +77,10 @@ def refresh(spark: SparkSession, source, lake_root: str, calendar_end=CALENDAR_E
     bronze_root, silver_root, gold_root = (f"{lake_root}/{layer}" for layer in ("bronze", "silver", "gold"))
     copied = ingest_schema(spark, source, schema, bronze_root).collect()
     stages = [("bronze", len(copied), sum(r["n_rows"] for r in copied))]
-    _, silver_rows = standardize_layer_tables(spark, bronze_tables(spark, bronze_root, schema), silver_root, schema)
+    names = [r["TableName"] for r in copied]  # a table that the source dropped keeps its folders, but is no longer read
+    _, silver_rows = standardize_layer_tables(spark, layer_tables(spark, bronze_root, schema, names), silver_root, schema)
     stages.append(("silver", len(copied), silver_rows))
-    built = star.build_star(spark, stored_silver(spark, silver_root, schema), gold_root, calendar_end).collect()
+    built = star.build_star(spark, layer_tables(spark, silver_root, schema, names), gold_root, calendar_end).collect()
     stages.append(("gold", len(built), sum(r["n_rows"] for r in built)))
     return spark.createDataFrame(stages, "stage string, n_tables int, n_rows bigint")
 
@@ -143,12 +136,12 @@ def register_bronze_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return register_layer(spark, bronze_root, "bronze", SCHEMA)
 
 
-def build_star_from_extracts(spark: SparkSession, source_dir: str, calendar_end=CALENDAR_END) -> DataFrame:
+def build_star_from_extracts(spark: SparkSession, source_dir: str, calendar_end=None) -> DataFrame:
     """Build and store the gold star from the extracts; one manifest row per gold table."""
     return star.build_star(spark, silver_tables(spark, source_dir), new_work_dir(spark, "gold"), calendar_end)
 
 
-def _stored_gold(spark: SparkSession, source_dir: str, names: list[str], calendar_end=CALENDAR_END) -> dict:
+def _stored_gold(spark: SparkSession, source_dir: str, names: list[str]) -> dict:
     """Build the named gold tables (dimensions before facts) and return the stored copies."""
     silver = silver_tables(spark, source_dir)
     gold = new_work_dir(spark, "gold")
@@ -165,8 +158,9 @@ def _stored_gold(spark: SparkSession, source_dir: str, names: list[str], calenda
     if {"dim_address", "fact_orden", "fact_orden_one_per_order"} & set(names):
         keep("dim_address", star.build_dim_address(silver))
     if {"fact_orden", "fact_orden_one_per_order"} & set(names):
-        keep("dim_tiempo", star.build_dim_tiempo(spark, star.CALENDAR_START, calendar_end))
-    days = star.day_count(star.CALENDAR_START, calendar_end)
+        last_day = star.calendar_end(silver["SalesOrderHeader"])
+        days = star.day_count(star.CALENDAR_START, last_day)
+        keep("dim_tiempo", star.build_dim_tiempo(spark, star.CALENDAR_START, last_day))
     if "fact_orden" in names:
         keep("fact_orden", star.build_fact_orden(silver, stored["dim_customer"], stored["dim_address"],
                                                  stored["dim_tiempo"], days))
@@ -200,21 +194,10 @@ def dim_address(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored_gold(spark, source_dir, ["dim_address"])["dim_address"]
 
 
-def calendar_end_from_orders(spark: SparkSession, source_dir: str):
-    """Last day of the year of the latest order, due or ship date in the order header."""
-    h = read(spark, source_dir, "order_header")
-    latest = h.agg(F.greatest(F.max("OrderDate"), F.max("DueDate"), F.max("ShipDate")).alias("d")).first()["d"]
-    return latest.date().replace(month=12, day=31)
-
-
-def dim_tiempo(spark: SparkSession, source_dir: str, calendar_end=None) -> DataFrame:
-    """The calendar dimension from 2008-01-01 to ``calendar_end``.
-
-    Without an explicit end the calendar runs to the end of the year of the
-    latest date in the order header, so it covers every order, due and ship day.
-    """
-    end = calendar_end or calendar_end_from_orders(spark, source_dir)
-    return star.build_dim_tiempo(spark, star.CALENDAR_START, end)
+def dim_tiempo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension from 2008-01-01 to 2026-12-31, or to the end of the last order's year if that is later."""
+    orders, _ = standardize_table(read(spark, source_dir, "order_header"), "SalesOrderHeader")
+    return star.build_dim_tiempo(spark, star.CALENDAR_START, star.calendar_end(orders))
 
 
 def fact_orden(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,7 +218,7 @@ def fact_orden_one_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_gold_views(spark: SparkSession, source_dir: str, database: str = "serving") -> DataFrame:
     """Build the star, then publish one view per gold folder; the view manifest."""
     gold = new_work_dir(spark, "gold")
-    star.build_star(spark, silver_tables(spark, source_dir), gold, CALENDAR_END, database=None)
+    star.build_star(spark, silver_tables(spark, source_dir), gold, database=None)
     return publish_views(spark, gold, database, star.GOLD_SCHEMA)
 
 
@@ -249,12 +232,12 @@ def preview_gold_table(spark: SparkSession, source_dir: str, view: str = "fact_o
         if view == "fact_order_detail":
             star._store(spark, star.build_fact_order_detail(silver, dim), gold, "fact_order_detail")
     else:
-        star.build_star(spark, silver, gold, CALENDAR_END, database=None)
+        star.build_star(spark, silver, gold, database=None)
     publish_views(spark, gold, database, star.GOLD_SCHEMA)
     return preview(spark.table(f"{database}.{view}"), n)
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, calendar_end=CALENDAR_END) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, source_dir: str, calendar_end=None) -> DataFrame:
     """Full refresh from the source extracts into a new lake folder; one row per stage."""
     return refresh(spark, folder_source(spark, source_dir), new_work_dir(spark, "lake"), calendar_end)
 

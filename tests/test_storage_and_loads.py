@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlayer.plans import incremental
 from starlayer.plans.sales_source import ADDRESS_DECLARED, SOURCE_FILES
@@ -248,6 +249,11 @@ def test_database_tables_are_read_in_parallel_id_ranges():
         def __init__(self):
             self.options = {}
 
+        @property
+        def schema(self):
+            text = "Customer " in self.options["query"]
+            return T.StructType([T.StructField("Code" if text else "OrderID", T.StringType() if text else T.LongType())])
+
         def option(self, name, value):
             self.options[name] = value
             return self
@@ -262,4 +268,5 @@ def test_database_tables_are_read_in_parallel_id_ranges():
     source._reader = Reader
     assert source.table("Address").options == {
         "dbtable": "SalesLT.Address", "partitionColumn": "AddressID", "lowerBound": 5, "upperBound": 905, "numPartitions": 8}
+    assert source.table("Order").options["partitionColumn"] == "OrderID"  # the first column, if it holds whole numbers
     assert source.table("Customer").options == {"dbtable": "SalesLT.Customer"}
