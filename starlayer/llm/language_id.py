@@ -8,7 +8,6 @@ bounded sample of labelled windows and then applied to every window of every tex
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,6 @@ FILTERS = 16
 SAMPLE_DOCUMENTS = 500
 SAMPLE_WINDOWS = 4
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _CHUNK = 256
 
 
@@ -146,7 +144,7 @@ def detect(docs: DataFrame, network: ByteNetwork | None, by_window: bool = False
         for batch in batches:
             found, scores = [], []
             for text in batch.column(place).to_pylist():
-                if text is None or network is None or not _LETTER.search(text):
+                if text is None or network is None or not any(map(str.isalpha, text)):
                     found.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlayer.llm.columns import hide_names
 from starlayer.sources.scratch import Scratch
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -77,6 +78,7 @@ def dedup_lines(docs: DataFrame, batches: int = BATCHES, min_key: int = MIN_KEY)
     document; a null ``doc_id`` comes after all others. A null or empty text is one empty line and
     comes back empty. Other columns pass through, whatever their names; an empty table gives no rows.
     """
+    docs, restore = hide_names(docs, "doc_id", "text")
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = (docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("body"),
                          F.posexplode(F.split(text, "\n")).alias("at", "line"))
@@ -96,9 +98,9 @@ def dedup_lines(docs: DataFrame, batches: int = BATCHES, min_key: int = MIN_KEY)
     stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_drop"))
     kept = F.when(F.col("_drop").isNull(), text).otherwise(
         F.array_join(F.transform(stay, lambda i: F.get(all_lines, i)), "\n"))
-    return found.select(*[kept.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-                        F.size(all_lines).cast("long").alias("n_lines"),
-                        F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped"))
+    return restore(found.select(*[kept.alias("text") if c == "text" else F.col(c) for c in docs.columns],
+                                F.size(all_lines).cast("long").alias("n_lines"),
+                                F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped")))
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

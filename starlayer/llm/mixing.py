@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starlayer.llm.columns import hide_names
 from starlayer.sources.scratch import Scratch
 
 WEIGHTS = (5, 2, 1)
@@ -112,7 +113,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     settled = done[0] if done else sizes.select("row", F.lit(0.0).alias("part")).limit(0)
     for more in done[1:]:
         settled = settled.union(more)
-    times = F.floor("_times") + F.coalesce("part", F.lit(0.0))
+    times = F.when(F.col("size") > 0, F.floor("_times") + F.coalesce("part", F.lit(0.0))).otherwise(0.0)
     return all_docs.join(settled, "row", "left").select(
         "doc_id", "body", "size", "source", "source_size", "target", F.floor(times).alias("copies"),
         F.round(F.col("size") * times).cast("long").alias("taken"))
@@ -125,12 +126,13 @@ def take_mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeat
     as its chance decides on one more copy. So a source may miss its target by less than one document.
     Rows equal in ``doc_id`` and ``text`` are taken equally often.
     """
+    docs, restore = hide_names(docs, "doc_id", "text", "source")
     draw = F.pmod(F.xxhash64("doc_id", "body", F.lit("last")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     more = draw * F.col("size") < F.col("taken") - F.col("copies") * F.col("size")
     plan = mix_sources(docs, weights, max_repeats).groupBy(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).agg(
         F.max(F.col("copies") + more.cast("int")).alias("_copies"))
     taken = docs.join(plan, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_body")))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    return restore(taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

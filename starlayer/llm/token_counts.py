@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlayer.llm.tokens import tokenizer_file, word_encoder
+from starlayer.sources.scratch import Scratch
 
 BLOCK = 4096
 
@@ -71,4 +72,5 @@ def length_quantile(totals: DataFrame, share: float) -> int | None:
 
 def document_length_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The length histogram of all documents with its totals for every context limit."""
-    return totals_by_limit(length_histogram(spark.read.parquet(f"{folder}/documents.parquet")))
+    histogram = length_histogram(spark.read.parquet(f"{folder}/documents.parquet"))
+    return totals_by_limit(Scratch(spark, "lengths").save(histogram))  # written, so that no text is encoded twice

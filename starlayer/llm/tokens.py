@@ -51,7 +51,8 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit values; nothing for a null or blank text."""
-        if "<|" in (text or ""):  # special tokens are found before letters are lowered
+        # Special tokens are found before letters are lowered, and the marks after an İ depend on its form.
+        if "<|" in (text or "") or "İ" in (text or ""):
             return array("I", self._raw(text)).tobytes()
         text = (text or "").replace("Σ", "σ").lower()  # else Python's form of it depends on the letters around
         text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
