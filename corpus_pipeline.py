@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm import jaccard_join, language_id, line_dedup, mixing, packing
+from starlayer.llm.columns import hide_names
 from starlayer.sources.scratch import Scratch
 
 #: Where the likeliest language of each window has a lower mean probability, a text is in none of the languages known.
@@ -23,26 +24,29 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     network = language_id.train(docs.where("doc_id is not null"))
     if network is None:
         return docs
+    docs, restore = hide_names(docs, "doc_id", "text")
     found = language_id.detect(docs, network, by_window=True)
     keep = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.where(keep).select(*docs.columns)
+    return restore(found.where(keep).select(*docs.columns))
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that an earlier one holds."""
-    return line_dedup.dedup_lines(docs).select(*docs.columns)
+    docs, restore = hide_names(docs, "doc_id", "text")
+    return restore(line_dedup.dedup_lines(docs).select(*docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the least id of every group of near duplicates; rows may share an id or have none."""
     scratch = Scratch(spark, "near-duplicates")
+    docs, restore = hide_names(docs, "doc_id", "text")
     rows = scratch.save(docs.withColumn("_row", F.monotonically_increasing_id()))
     parts = jaccard_join.jaccard_components(rows.select(F.col("_row").alias("doc_id"), "text"))
     linked = scratch.save(parts.where("doc_id != component_id").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")))
     members = linked.union(linked.select("_group", "_group").distinct()).join(rows.select("_row", "doc_id"), "_row")
     first = members.groupBy("_group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_first"))
     copies = linked.select("_row").union(linked.select("_group").distinct()).join(first.select(F.col("_first").alias("_row")), "_row", "left_anti")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return restore(rows.join(copies, "_row", "left_anti").select(*docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
