@@ -17,6 +17,8 @@ narrow projection with no shuffle.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,12 @@ def is_date_column(name: str) -> bool:
 
 
 def split_words(name: str) -> str:
-    """``PascalCase`` to ``Pascal_Case``; case is kept and the rule is not idempotent."""
-    starts = [c.isupper() and not before.isupper() for before, c in zip(" " + name, name)]
-    return "".join("_" + c if start else c for start, c in zip(starts, name)).lstrip("_")
+    """``PascalCase`` to ``Pascal_Case``: every run of capitals opens a word; case is kept and the rule is not idempotent."""
+    words = [""]
+    for capitals, run in groupby(name, str.isupper):
+        words += [""] if capitals else []
+        words[-1] += "".join(run)
+    return "_".join(words).lstrip("_")
 
 
 def qualify_name(split_name: str, table: str) -> str:
