@@ -27,14 +27,14 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Matching rows only; unmatched and NULL keys drop out."""
-    return left.join(right, on, "inner")
+def inner_join(left: DataFrame, right: DataFrame, key: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Matching rows only; unmatched and NULL keys drop out. Hot keys of ``left`` are spread, see ``catalog_join``."""
+    return catalog_join(left, right, key, "inner", max_rows)
 
 
-def left_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """All left rows, padded with NULL where nothing matches."""
-    return left.join(right, on, "left")
+def left_join(left: DataFrame, right: DataFrame, key: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """All left rows, padded with NULL where nothing matches. Hot keys of ``left`` are spread, see ``catalog_join``."""
+    return catalog_join(left, right, key, "left", max_rows)
 
 
 def flatten_snowflake(base: DataFrame, parents: list[tuple[DataFrame, object, str]]) -> DataFrame:
@@ -48,18 +48,25 @@ def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame, left_on: s
 
 
 def role_playing_join(fact: DataFrame, key_map: DataFrame, map_id: str, map_key: str,
-                      roles: dict[str, str], how: str = "left") -> DataFrame:
+                      roles: dict[str, str], how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join one key map under several roles.
 
     ``roles`` maps a fact column (e.g. ``ShipToAddressID``) to the output
-    column that receives ``map_key`` for it (e.g. ``Fk_ship_Address``). The
-    map is projected the same way for every role, so Spark can reuse one
-    exchange of it; several matches for one value multiply rows.
+    column that receives ``map_key`` for it (e.g. ``Fk_ship_Address``);
+    several matches for one value multiply rows. A map of up to ``max_rows``
+    rows is broadcast. Beyond that, hot keys of all roles are found in one
+    pass over the fact and spread over several tasks.
     """
+    small = fits(key_map, max_rows)
+    hot = {} if small else hot_keys(fact, list(roles))
     out = fact
     for fact_col, out_col in roles.items():
         m = key_map.select(F.col(map_id).alias(f"_id_{out_col}"), F.col(map_key).alias(out_col))
-        out = out.join(m, F.col(fact_col) == F.col(f"_id_{out_col}"), how).drop(f"_id_{out_col}")
+        if small:
+            out = out.join(F.broadcast(m), F.col(fact_col) == F.col(f"_id_{out_col}"), how)
+        else:
+            out = hot_key_join(out, m, fact_col, f"_id_{out_col}", how, hot=hot[fact_col])
+        out = out.drop(f"_id_{out_col}")
     return out
 
 
@@ -77,6 +84,7 @@ def catalog_join(left: DataFrame, catalog: DataFrame, key: str, how: str = "inne
     """
     if fits(catalog, max_rows):
         return left.join(F.broadcast(catalog), key, how)
+    left = left.select(key, *[c for c in left.columns if c != key])  # the column order of the other branch
     return hot_key_join(left, catalog.withColumnRenamed(key, "_catalog_key"), key, "_catalog_key", how).drop("_catalog_key")
 
 

@@ -268,34 +268,36 @@ def build_fact_orden_one_per_order(order_header: DataFrame, customer_account: Da
 # The whole star
 # ---------------------------------------------------------------------------
 
-def _store(spark: SparkSession, df: DataFrame, gold: str, name: str) -> DataFrame:
-    path = table_path(gold, GOLD_SCHEMA, name)
+def _store(spark: SparkSession, df: DataFrame, gold: str, name: str, part: str | None = None) -> DataFrame:
+    path = table_path(table_path(gold, GOLD_SCHEMA, name), None, part or "")
     overwrite_merge_schema(spark, df, path)
     return spark.read.parquet(path)
 
 
 def build_star(spark: SparkSession, silver: dict[str, DataFrame], gold: str, last_day=None,
-               calendar_start=CALENDAR_START, database: str | None = "gold") -> DataFrame:
+               calendar_start=CALENDAR_START, database: str | None = "gold", part: str | None = None) -> DataFrame:
     """Build and store the gold star; dimensions first, then facts from the stored copies.
 
     The calendar runs from ``calendar_start`` to ``last_day``, by default as far as the orders need (see ``calendar_end``).
 
     Each table is overwritten with new columns added to its schema. The
     gold folders are registered in catalog ``database`` (skipped if None).
+    With ``part`` (such as ``release=3``) each table goes to that partition of its folder, beside the others there.
     Returns one row per gold table: table_name, n_rows, n_columns.
     """
     last_day = last_day or calendar_end(silver["SalesOrderHeader"])
-    stored = {
-        "dim_product": _store(spark, build_dim_product(silver), gold, "dim_product"),
-        "dim_customer": _store(spark, build_dim_customer(silver), gold, "dim_customer"),
-        "dim_address": _store(spark, build_dim_address(silver), gold, "dim_address"),
-        "dim_tiempo": _store(spark, build_dim_tiempo(spark, calendar_start, last_day), gold, "dim_tiempo"),
-    }
+    stored: dict[str, DataFrame] = {}
+
+    def store(name: str, df: DataFrame) -> None:
+        stored[name] = _store(spark, df, gold, name, part)
+
+    store("dim_product", build_dim_product(silver))
+    store("dim_customer", build_dim_customer(silver))
+    store("dim_address", build_dim_address(silver))
+    store("dim_tiempo", build_dim_tiempo(spark, calendar_start, last_day))
     days = day_count(calendar_start, last_day)
-    stored["fact_orden"] = _store(spark, build_fact_orden(silver, stored["dim_customer"], stored["dim_address"],
-                                                          stored["dim_tiempo"], days), gold, "fact_orden")
-    stored["fact_order_detail"] = _store(spark, build_fact_order_detail(silver, stored["dim_product"]),
-                                         gold, "fact_order_detail")
+    store("fact_orden", build_fact_orden(silver, stored["dim_customer"], stored["dim_address"], stored["dim_tiempo"], days))
+    store("fact_order_detail", build_fact_order_detail(silver, stored["dim_product"]))
     counts = {}
     if database:
         # Registration already counts each table through its catalog name.

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starlayer.functions.columns import day_text, int_to_binary, link_key, ntz_to_instant, instant_to_ntz
+from starlayer.operators import joins
 from starlayer.operators.calendar import dim_date
 from starlayer.operators.dimensions import pivot_attributes
 from starlayer.operators.graph import connected_components, link_components
@@ -240,3 +241,18 @@ def test_hot_key_join_equals_a_plain_join(spark, how):
     assert got.columns == want_columns(left, right)
     want = left.join(right, F.col("k") == F.col("rk"), how)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_joins_with_hot_keys_equal_plain_joins(spark):
+    """The rows are made up for the test: half of all lines have one key, one key is unknown, one is NULL."""
+    lines = spark.range(2000).selectExpr("id AS line", "CASE WHEN id % 2 = 0 THEN 7 WHEN id = 1 THEN NULL ELSE id % 50 END AS k", "id % 3 AS other")
+    names = spark.createDataFrame([(i, f"n{i}") for i in range(45)] + [(7, "again")], "k bigint, name string")
+    for join, how in ((joins.inner_join, "inner"), (joins.left_join, "left")):
+        plain = lines.join(names, "k", how)
+        for max_rows in (0, 100):
+            joined = join(lines, names, "k", max_rows)
+            assert joined.columns == plain.columns and joined.exceptAll(plain).isEmpty() and joined.count() == plain.count()
+    roles = {"k": "first", "other": "second"}
+    small, split = (joins.role_playing_join(lines, names, "k", "name", roles, max_rows=n) for n in (100, 0))
+    assert small.columns == split.columns == ["line", "k", "other", "first", "second"]
+    assert small.exceptAll(split).isEmpty() and small.count() == split.count()
