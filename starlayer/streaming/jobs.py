@@ -157,16 +157,12 @@ def stream_hourly_line_revenue(spark: SparkSession, source_dir: str) -> DataFram
     return read_output(spark, out, HOURLY_SCHEMA)
 
 
-def stream_line_watermark_drop(spark: SparkSession, source_dir: str, delay: str = "6 hours",
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly line revenue that drops rows arriving more than ``delay`` behind the newest event.
+def write_closed_hours(lines: DataFrame, root: str, delay: str) -> DataFrame:
+    """Write hourly revenue of a stream of order lines below ``root``, without lines more than ``delay`` behind the newest event.
 
-    Windows are emitted once the watermark passes their end (append mode),
-    so the hours still within ``delay`` of the newest event stay open when
-    the run ends.
+    An hour is written once the watermark passes its end, so the hours still
+    within ``delay`` of the newest event stay open when the run ends.
     """
-    root = new_work_dir(spark, "stream-watermark")
-    lines = extract_stream(spark, source_dir, "order_detail", ORDER_DETAIL_SCHEMA, max_files_per_trigger)
     timed = lines.withColumn("_event", ntz_to_instant("ModifiedDate")).withWatermark("_event", delay)
     agg = timed.groupBy(F.window("_event", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -174,7 +170,14 @@ def stream_line_watermark_drop(spark: SparkSession, source_dir: str, delay: str
     ).select(instant_to_ntz(F.col("window.start")).alias("window_start"), "n_lines", "revenue")
     out = f"{root}/hourly"
     run_available(agg.writeStream.format("parquet").outputMode("append"), f"{root}/checkpoint", out)
-    return read_output(spark, out, HOURLY_SCHEMA)
+    return read_output(lines.sparkSession, out, HOURLY_SCHEMA)
+
+
+def stream_line_watermark_drop(spark: SparkSession, source_dir: str, delay: str = "6 hours",
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly line revenue that drops rows arriving more than ``delay`` behind the newest event; closed hours only."""
+    lines = extract_stream(spark, source_dir, "order_detail", ORDER_DETAIL_SCHEMA, max_files_per_trigger)
+    return write_closed_hours(lines, new_work_dir(spark, "stream-watermark"), delay)
 
 
 HOURLY_SCHEMA = "window_start timestamp_ntz, n_lines bigint, revenue decimal(38,6)"

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import os
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starlayer.plans import entities, models, orders, products
+from starlayer.plans.sales_source import ORDER_DETAIL_SCHEMA
 from starlayer.streaming import jobs
 
 
@@ -118,3 +123,16 @@ def test_watermark_stream_never_exceeds_the_exact_counts(spark, sf001):
                  F.date_trunc("hour", "ModifiedDate").cast("timestamp_ntz").alias("window_start")).count()
              .withColumnRenamed("count", "n_lines").collect()}
     assert dropped and all(w in exact and n <= exact[w] for w, n in dropped.items())
+
+
+def test_watermark_stream_drops_a_late_row(spark, tmp_path):
+    """The lines are made up for the test: one file a batch. Spark drops late rows by the watermark of the batch before, so the late line comes last."""
+    schema = ORDER_DETAIL_SCHEMA
+    times = [dt.datetime(2020, 1, 1, 10, 5), dt.datetime(2020, 1, 3, 10), dt.datetime(2020, 1, 5), dt.datetime(2020, 1, 1, 10, 30)]
+    for n, time in enumerate(times):
+        line = spark.createDataFrame([(n, n, 1, 1, None, None, Decimal(2), "made up", time)], schema)
+        pq.write_table(line.toArrow(), tmp_path / f"order_detail.{n}.parquet")
+        os.utime(tmp_path / f"order_detail.{n}.parquet", (1_600_000_000 + 60 * n,) * 2)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path))
+    found = jobs.write_closed_hours(lines, str(tmp_path / "_out"), "6 hours").collect()
+    assert sorted((r["window_start"], r["n_lines"]) for r in found) == [(dt.datetime(2020, 1, 1, 10), 1), (dt.datetime(2020, 1, 3, 10), 1)]
