@@ -79,6 +79,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, with its scheme and root, written the one way Hadoop writes it."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet"):
     """Schema of the table stored at ``path``, or None if nothing is stored there."""
     if not path_exists(spark, path):

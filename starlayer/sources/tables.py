@@ -21,6 +21,7 @@ from starlayer.sources.storage import (
     checkpoint_root,
     list_folders,
     path_exists,
+    qualified,
     stored_schema,
 )
 
@@ -116,15 +117,8 @@ def align_to_stored(df: DataFrame, stored: T.StructType | None, add_columns: boo
     return df.select(*cols)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    """The full URI of a path, with its scheme and root, written the one way Hadoop writes it."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toString().rstrip("/")
-
-
 def _reads_path(df: DataFrame, path: str) -> bool:
-    target = _qualified(df.sparkSession, path) + "/"
+    target = qualified(df.sparkSession, path) + "/"
     return any(re.sub("^file:/+", "file:/", unquote(f)).startswith(target) for f in df.inputFiles())
 
 
