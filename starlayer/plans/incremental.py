@@ -1,9 +1,9 @@
 """Incremental loads: watermark extracts and merging changes into a current-state table.
 
 Without a transactional table format, a merge rewrites only what it touches:
-the current-state table is stored partitioned by a hash bucket of its key,
-and a batch of changes rewrites just the buckets its keys fall into (dynamic
-partition overwrite). Every step is idempotent - applying the same batch
+the current-state table is stored in blocks of neighbouring ids, and a batch
+of changes rewrites just the blocks its ids fall into (dynamic partition
+overwrite). Changes gather among recent ids, so most blocks stay untouched. Every step is idempotent - applying the same batch
 again, or rerunning after a stop, yields the same stored table - and a
 watermark is stored only after the data it covers is written.
 """
@@ -86,48 +86,51 @@ def incremental_extract_watermark(spark: SparkSession, source_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Current-state table with bucketed merges
+# Current-state table merged by blocks of ids
 # ---------------------------------------------------------------------------
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+BLOCK_IDS = 1_000_000  # ids in a block; one task writes a block
 
 
-def store_current(spark: SparkSession, df: DataFrame, path: str, key: str, order_by: list[str],
-                  buckets: int = 64) -> str:
-    """Store the latest row per key, partitioned by a hash bucket of the key."""
-    write_table(_bucketed(latest_per_key(df, key, order_by), key, buckets), path, partition_by=["bucket"])
-    return path
+def _in_blocks(df: DataFrame, key: str, ids: int) -> DataFrame:
+    """``df`` with its ``block``; rows without an id are in block -1."""
+    return df.withColumn("block", F.coalesce(F.floor(F.col(key) / ids), F.lit(-1)).cast("bigint"))
+
+
+def store_current(df: DataFrame, path: str, key: str, order_by: list[str], block_ids: int = BLOCK_IDS) -> str:
+    """Store the latest row per key, an integer id, in blocks of ``block_ids`` neighbouring ids."""
+    blocks = _in_blocks(latest_per_key(df, key, order_by), key, block_ids)
+    return write_table(blocks.repartition("block"), path, partition_by=["block"])
 
 
 def merge_into_current(spark: SparkSession, path: str, batch: DataFrame, key: str, order_by: list[str],
-                       buckets: int = 64) -> int:
-    """Merge a batch of changes into a stored current-state table; returns buckets rewritten.
+                       block_ids: int = BLOCK_IDS) -> int:
+    """Merge a batch of changes into a stored current-state table; returns blocks rewritten.
 
     A batch row replaces the stored row of its key when it sorts later on
     ``order_by``; new keys are inserted; nothing is deleted. Only the
-    buckets the batch touches are read and rewritten (staged through the
+    blocks the batch touches are read and rewritten (staged through the
     checkpoint folder first, because the merge reads what it overwrites).
-    Applying the same batch twice gives the same table.
+    Applying the same batch twice gives the same table. ``block_ids`` must be
+    the one that the table was stored with.
     """
-    changes = _bucketed(batch, key, buckets)
-    touched = sorted(r["bucket"] for r in changes.select("bucket").distinct().collect())
+    changes = _in_blocks(batch, key, block_ids)
+    touched = sorted(r["block"] for r in changes.select("block").distinct().collect())
     if not touched:
         return 0
-    stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-    columns = [c for c in stored.columns if c != "bucket"]
+    stored = spark.read.parquet(path).where(F.col("block").isin(touched))
+    columns = [c for c in stored.columns if c != "block"]
     merged = latest_per_key(stored.select(*columns).unionByName(changes.select(*columns)), key, order_by)
     scratch = Scratch(spark, "merge")
-    staged = scratch.save(_bucketed(merged, key, buckets))
-    # Dealt by bucket, so that each bucket is written by one task instead of by all of them.
-    write_table(staged.repartition("bucket"), path, partition_by=["bucket"], dynamic_partitions=True)
+    staged = scratch.save(_in_blocks(merged, key, block_ids))
+    write_table(staged.repartition("block"), path, partition_by=["block"], dynamic_partitions=True)
     scratch.drop(staged)
     return len(touched)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The stored current-state table without its bucket column."""
-    return spark.read.parquet(path).drop("bucket")
+    """The stored current-state table without its block column."""
+    return spark.read.parquet(path).drop("block")
 
 
 # Reference SQL for one extract from the default watermark (DuckDB, tables under their file names).

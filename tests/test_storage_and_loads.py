@@ -121,16 +121,28 @@ def test_merge_into_current_is_idempotent(spark, odd):
     path = new_work_dir(spark, "t-upsert")
     order = ["RevisionNumber", "ModifiedDate"]
     cut = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
-    incremental.store_current(spark, header.where(F.col("ModifiedDate") <= cut), path, "SalesOrderID", order, 8)
+    incremental.store_current(header.where(F.col("ModifiedDate") <= cut), path, "SalesOrderID", order, 500)
     batch = header.where(F.col("ModifiedDate") > cut)
-    incremental.merge_into_current(spark, path, batch, "SalesOrderID", order, 8)
+    incremental.merge_into_current(spark, path, batch, "SalesOrderID", order, 500)
     once = _rows(incremental.read_current(spark, path))
-    incremental.merge_into_current(spark, path, batch, "SalesOrderID", order, 8)
+    incremental.merge_into_current(spark, path, batch, "SalesOrderID", order, 500)
     from starlayer.operators.latest import latest_orders
     assert _rows(incremental.read_current(spark, path)) == once
     assert once == _rows(latest_orders(header).select(*incremental.read_current(spark, path).columns))
 
 
+def test_merge_rewrites_only_blocks_with_changes(spark):
+    """The rows are made up for the test."""
+    schema, path = "id bigint, version int, note string", new_work_dir(spark, "t-blocks")
+    incremental.store_current(spark.createDataFrame([(i, 1, "old") for i in range(-5, 95)], schema), path, "id", ["version"], 10)
+    files = set(spark.read.parquet(path).inputFiles())
+    batch = spark.createDataFrame([(91, 2, "new"), (92, 0, "late"), (101, 1, "added"), (None, 1, "no id")], schema)
+    assert incremental.merge_into_current(spark, path, batch, "id", ["version"], 10) == 3
+    assert len(files & set(spark.read.parquet(path).inputFiles())) >= 9
+    rows = {r["id"]: r["note"] for r in incremental.read_current(spark, path).collect()}
+    assert len(rows) == 102 and [rows[i] for i in (91, 92, 101, None, -5)] == ["new", "old", "added", "no id", "old"]
+
+
 def _split_into_files(spark, odd: str, parts: int) -> list:
     lines = spark.read.parquet(f"{odd}/order_detail.parquet")
     return lines.randomSplit([1.0] * parts, seed=5)
