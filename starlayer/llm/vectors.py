@@ -26,8 +26,8 @@ def usable(vectors: DataFrame) -> DataFrame:
     return v.where(F.size("vector") == (size["size"] if size else 0))
 
 
-def matrix(data: bytes, rows: int) -> np.ndarray:
-    return np.frombuffer(data, np.float64).reshape(rows, -1)
+def matrix(data: bytes, rows: int, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(data, kind).reshape(rows, -1)
 
 
 def rows_of(batch: pa.RecordBatch, name: str) -> np.ndarray:
@@ -36,8 +36,8 @@ def rows_of(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def in_blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """The rows ``vec_id, copies, vector`` of each partition, in their order, as blocks of up to ``rows``."""
+def in_blocks(vectors: DataFrame, rows: int, kind: type = np.float64) -> DataFrame:
+    """The rows ``vec_id, copies, vector`` of each partition, in their order, as blocks of up to ``rows``; ``kind`` is their number type."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, kept, held = TaskContext.get().partitionId() << 32, [], 0
@@ -48,7 +48,7 @@ def in_blocks(vectors: DataFrame, rows: int) -> DataFrame:
                                               names=["block", "ids", "counts", "data"])
 
         for batch in batches:
-            part = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), rows_of(batch, "vector").astype(np.float64))
+            part = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), rows_of(batch, "vector").astype(kind))
             while len(part[0]):
                 taken = tuple(x[: rows - held] for x in part)
                 part = tuple(x[rows - held:] for x in part)

@@ -265,6 +265,34 @@ def test_near_blocks_of_each_block():
         assert sorted(near_vectors._near_blocks(levels, i, 0.5)) == near[near >= i].tolist()
 
 
+def test_groups_of_vectors_meet_in_turns(spark, monkeypatch):
+    for groups in (1, 2, 5, 6):
+        met = []
+        for own in range(groups):
+            turn, opener, role = near_vectors._meetings(own, np.arange(groups), groups)
+            assert all(np.bincount(turn) <= 2)  # so that a turn copies no group more than twice
+            met += zip(turn.tolist(), opener.tolist(), role.tolist(), [own] * groups)
+        tasks = {t[:2]: sorted(m[2:] for m in met if m[:2] == t[:2]) for t in met}
+        pairs = sorted(tuple(sorted({g for _, g in held})) for held in tasks.values())
+        assert pairs == sorted({tuple(sorted({a, b})) for a in range(groups) for b in range(groups)})
+        assert all([role for role, _ in held] in ([1], [0, 2]) for held in tasks.values())
+
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(near_vectors, "GROUP_BLOCKS", 2)
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(60, 12))
+    table = np.concatenate([base, *(base + rng.normal(size=base.shape) * 0.1 for _ in range(3)), base[:9]]).astype(np.float32)
+    table[:9, 0], table[-9:, 0] = 0.0, -0.0
+    unit = table / np.linalg.norm(table.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    part = np.arange(len(table))
+    for _ in range(len(table)):
+        part = np.where(near, part[None, :], len(table)).min(axis=1)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<float>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_vector_groups(frame).collect()}
+    assert found == {i: (near[i].sum() - 1, part[i]) for i in range(len(table))}
+
+
 def test_nearest_vectors(vectors):
     table, frame = vectors
     hits, found = 0, nearest_vectors.nearest_vectors(frame, frame.where("vec_id % 20 = 0")).toPandas()
