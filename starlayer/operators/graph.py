@@ -9,7 +9,8 @@ lost, and every component ends as one tree below its smallest member.
 
 Each step is written to the shared checkpoint folder: lineage stays short, and
 a lost executor repeats one step instead of the whole job. Names are looked up
-in a broadcast copy while a count proves them few, by shuffled joins beyond that.
+in a broadcast copy while a count proves them few, by shuffled joins beyond that:
+every round would send another copy through the driver.
 """
 
 from __future__ import annotations
@@ -17,10 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlayer.operators.joins import small_side
+from starlayer.operators.joins import fits
 from starlayer.sources.scratch import Scratch
 
 
+def _names(named: DataFrame) -> DataFrame:
+    """``named`` for a join, broadcast only if it has few rows, whatever Spark makes of its size on disk."""
+    return F.broadcast(named) if fits(named) else named.hint("merge")
+
+
 def link_components(links: DataFrame) -> DataFrame:
     """``id``, ``component`` (smallest reachable id) of every node named in ``links``.
 
@@ -33,10 +39,10 @@ def link_components(links: DataFrame) -> DataFrame:
     named = scratch.save(ends.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("label")).groupBy("id").agg(
         F.min("label").alias("label")))
     while True:
-        known = small_side(named)
+        known = _names(named)
         labels = scratch.save(named.join(known.toDF("label", "next"), "label").select(
             "id", F.col("next").alias("label"), (F.col("label") != F.col("next")).alias("moved")))
-        known = small_side(labels.select("id", "label"))
+        known = _names(labels.select("id", "label"))
         moved = ends.join(known.toDF("a", "la"), "a").join(known.toDF("b", "lb"), "b").where("la != lb")
         open_links = scratch.save(moved.select(F.least("la", "lb").alias("a"), F.greatest("la", "lb").alias("b")).distinct())
         scratch.drop(ends, named)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from starlayer.operators import graph
 from starlayer.plans import orders, products, quality, warehouse
+from starlayer.sources.scratch import Scratch
 
 REPORTS = [
     orders.current_orders, orders.top_customers_per_year, orders.salesperson_performance,
@@ -40,3 +42,12 @@ def test_latest_revision_reads_only_needed_columns(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(warehouse.source_query_extract(spark, sf001))
     assert "PushedFilters: [IsNotNull(Status), EqualTo(Status,5)" in plan
+
+
+def test_many_names_of_components_stay_off_the_driver(spark, monkeypatch):
+    plans, save = [], Scratch.save
+    monkeypatch.setattr(graph, "fits", lambda df: False)
+    monkeypatch.setattr(Scratch, "save", lambda self, df, **how: plans.append(_plan(df)) or save(self, df, **how))
+    links = spark.createDataFrame([(i, i + 1) for i in range(9)], "a bigint, b bigint")
+    assert {r["component"] for r in graph.link_components(links).collect()} == {0}
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
