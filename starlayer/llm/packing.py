@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm.tokens import tokenizer_file, word_encoder
+from starlayer.sources.scratch import Scratch
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -112,9 +113,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, size: int
                 if cut < len(ids) and (window := packer.add((doc_id, cut // _ID_BYTES, ids[cut:], tokens))):
                     full.append(window)
             yield rows(full)
+        encoder.forget()
         yield rows(packer.close())
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECE_SCHEMA)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECE_SCHEMA)
+    return Scratch(docs.sparkSession, "packing").save(pieces)  # small beside the texts, which are encoded once
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

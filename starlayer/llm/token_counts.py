@@ -30,6 +30,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
         encoder, lengths = word_encoder(tokenizer_file(tokenizer_path)), Counter()
         for batch in batches:
             lengths.update(len(encoder.encode(text.as_py())) // 4 for text in batch.column(0))
+        encoder.forget()
         yield pa.RecordBatch.from_arrays([pa.array(list(lengths), pa.int64()),
                                           pa.array(list(lengths.values()), pa.int64())], names=["tokens", "documents"])
 

@@ -6,8 +6,11 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 MEMORY_WORDS = 600_000
+#: So many stay when the memory is full, and between tasks, when other steps need the room. Common words are among the first.
+KEPT_WORDS = 100_000
 LONG_WORD = 64
 DEFAULT_FILE = "word_bpe_49k.json"
 _MARKS = ".,"
@@ -49,6 +52,11 @@ class WordEncoder:
                 known[next(at)] = array("I", ids[start:i]).tobytes()
                 start = i
 
+    def forget(self) -> None:
+        """Remember only the ``KEPT_WORDS`` words met first."""
+        if len(self.known) > KEPT_WORDS:
+            self.known = dict(islice(self.known.items(), KEPT_WORDS))
+
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit values; nothing for a null or blank text."""
         # Special tokens are found before letters are lowered, and the marks after an İ depend on its form.
@@ -61,7 +69,7 @@ class WordEncoder:
                 text = text.replace(mark, f" {mark} ")
         words = text.split(" ")
         if len(self.known) > MEMORY_WORDS:
-            self.known = {"": b""}
+            self.forget()
         known = self.known
         ids = list(map(known.get, words))
         if None in ids:

@@ -1,4 +1,4 @@
-"""64-bit hashes of the words of many texts, computed over about a megabyte of bytes at once."""
+"""64-bit hashes of the words of many texts, computed over many short texts at once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from functools import lru_cache
 
 import numpy as np
 
-_CHUNK_BYTES = 1 << 20
+#: A worker process keeps two tables of powers as long as a chunk, so a larger one costs memory and saves no time.
+_CHUNK_BYTES = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -34,7 +35,7 @@ def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blank = np.concatenate([[True], _BLANK[data], [True]])
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
-    up, down = powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = powers(max(2 * _CHUNK_BYTES, 1 << int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return starts, mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
